@@ -122,3 +122,30 @@ def benjamini_hochberg(df: DataFrame, p_col: str, out_col: str = "p_adj",
     adj = (q.join(F.broadcast(later), "_bk")
            .select(p_col, F.least("_suffix", F.coalesce("_later", F.lit(1.0))).alias(out_col)))
     return df.join(adj, p_col, "left")
+
+
+def value_positions(df: DataFrame, group_cols: list[str], value_col: str, id_col: str,
+                    n_buckets: int = VALUE_BUCKETS) -> DataFrame:
+    """Add ``pos``, the 0-based position of each row in ascending value order
+    within its group (ties by ``id_col``), and ``group_n``, the group's size.
+    Rows with a null value are dropped."""
+    rows = df.where(F.col(value_col).isNotNull())
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = rows.groupBy(*group_cols).agg(
+        F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_bounds"))
+    keys = group_cols or ["_all"]
+    if not group_cols:
+        rows = rows.withColumn("_all", F.lit(1))
+        bounds = bounds.withColumn("_all", F.lit(1))
+    v = F.col(value_col)
+    keyed = rows.join(F.broadcast(bounds), keys).withColumn(
+        "_bk", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
+    in_bucket = Window.partitionBy(*keys, "_bk").orderBy(value_col, id_col)
+    keyed = keyed.withColumn("_r", F.row_number().over(in_bucket) - 1)
+    sizes = keyed.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = (sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(
+        Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("group_n", F.sum("_cnt").over(Window.partitionBy(*keys))).drop("_cnt"))
+    out = keyed.join(F.broadcast(offsets), [*keys, "_bk"]).withColumn("pos", F.col("_off") + F.col("_r"))
+    out = out.drop("_bk", "_r", "_off")
+    return out.drop("_all") if not group_cols else out
