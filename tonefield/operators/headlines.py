@@ -21,9 +21,14 @@ def annotate_headlines(raw: DataFrame) -> DataFrame:
     Rows equal in doc_id are copies, so de-duplication keeps any one of them.
     Reasons, first match wins: null_sentence, invalid_label, empty_text.
     """
-    deduped = raw.dropDuplicates(["doc_id"])
+    return annotate_rows(raw.dropDuplicates(["doc_id"]))
+
+
+def annotate_rows(rows: DataFrame) -> DataFrame:
+    """Row-level part of the ingest (no de-duplication): clean text, label
+    names and the reject reason.  Usable on streams."""
     out = (
-        deduped
+        rows
         .withColumn("text", F.col("sentence"))
         .withColumn("text_clean", clean(F.col("sentence")))
         .withColumn("true_label", code_label(F.col("label")))
