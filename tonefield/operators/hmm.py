@@ -286,3 +286,32 @@ def entity_sell_slope(panel: DataFrame) -> DataFrame:
                              "beta": [None if res is None else res[1]], "converged": [res is not None]})
 
     return rows.groupBy("entity_id").applyInPandas(fit, "entity_id long, n long, beta double, converged boolean")
+
+
+def conditional_sell_ratio(panel: DataFrame, reg: float = 1e-6) -> DataFrame:
+    """Pr(sell | bullish say, x) / Pr(sell | x) per do-observed row.
+
+    Two pooled logistic regressions (Spark ML) on the rows where insiders
+    were observed: sell on x and a bullish-say indicator (s > 0), and sell
+    on x alone; the ratio compares them at each row's x with bullish = 1."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = (panel.where(F.col("a_d") == 1)
+            .select("entity_id", "t", "x", F.when(F.col("delta") == -1, 1.0).otherwise(0.0).alias("label"),
+                    F.when((F.col("a_s") == 1) & (F.col("s") > 0), 1.0).otherwise(0.0).alias("bullish")))
+    full = VectorAssembler(inputCols=["x", "bullish"], outputCol="f_full").transform(rows)
+    full = VectorAssembler(inputCols=["x"], outputCol="f_x").transform(full)
+    m_full = LogisticRegression(featuresCol="f_full", labelCol="label", regParam=reg).fit(full)
+    m_x = LogisticRegression(featuresCol="f_x", labelCol="label", regParam=reg).fit(full)
+    b_x, b_bull = m_full.coefficients.toArray().tolist()
+    a_full = m_full.intercept
+    a_x, (c_x,) = m_x.intercept, m_x.coefficients.toArray().tolist()
+    p_bull = logistic_col(F.lit(a_full) + F.lit(b_x) * F.col("x") + F.lit(b_bull))
+    p_x = logistic_col(F.lit(a_x) + F.lit(c_x) * F.col("x"))
+    return rows.select("entity_id", "t", "x", "bullish", p_bull.alias("p_sell_bullish"),
+                       p_x.alias("p_sell_x"), (p_bull / p_x).alias("ratio"))
+
+
+def logistic_col(z: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))

@@ -182,3 +182,39 @@ def plan_volume_deviation(trades: DataFrame, regime_date: str = "2023-04-01", mo
                       (F.col("planned_shares") - F.col("baseline")).alias("deviation"),
                       F.when(F.col("month") >= F.lit(regime_date).cast("date"), "post").otherwise("pre")
                       .alias("regime"))
+
+
+def misconduct_labels(om: DataFrame, events: DataFrame, horizon_days: int = 730,
+                      kinds: tuple[str, ...] = ("enforcement_action", "restatement")) -> DataFrame:
+    """Open-market trades labelled 1 when the company has an event of ``kinds``
+    within ``horizon_days`` after the trade (range join on date buckets)."""
+    from tonefield.operators.joins import range_join
+    ev = events.where(F.col("event_type").isin(*kinds)).select("cik", "event_date")
+    t = om.select("trade_id", "cik", "role", "trade_date")
+    hits = range_join(t, ev, ["cik"], F.date_add("trade_date", 1), F.date_add("trade_date", horizon_days),
+                      "event_date").select("trade_id").distinct().withColumn("label", F.lit(1.0))
+    return t.join(hits, "trade_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
+
+
+def learned_role_weights(labelled: DataFrame, reg: float = 0.01) -> DataFrame:
+    """Logistic regression of misconduct on role indicators; coefficients
+    divided by the largest one give learned role weights."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+
+    pipe = Pipeline(stages=[
+        StringIndexer(inputCol="role", outputCol="role_i", stringOrderType="alphabetAsc", handleInvalid="keep"),
+        OneHotEncoder(inputCol="role_i", outputCol="features", dropLast=False),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
+    ])
+    model = pipe.fit(labelled)
+    roles = list(model.stages[0].labels)
+    coef = model.stages[-1].coefficients.toArray().tolist()[:len(roles)]
+    spark = labelled.sparkSession
+    rows = spark.createDataFrame([(r, float(c)) for r, c in zip(roles, coef)], "role string, coefficient double")
+    counts = labelled.groupBy("role").agg(F.count(F.lit(1)).alias("n_trades"), F.sum("label").alias("n_followed"))
+    top = max(coef) if coef and max(coef) > 0 else None
+    return rows.join(counts, "role", "left").select(
+        "role", "n_trades", F.col("n_followed").cast("long"), "coefficient",
+        (F.col("coefficient") / F.lit(top) if top else F.lit(None).cast("double")).alias("weight"))

@@ -143,3 +143,8 @@ def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
 def delisting_fill(spark: SparkSession, root: str) -> DataFrame:
     prices = inputs.prices(spark, root)
     return fill_delisted(weekly_rolling_returns(prices), prices)
+
+
+def learned_role_weights(spark: SparkSession, root: str) -> DataFrame:
+    labelled = ins.misconduct_labels(_open_market(spark, root), read_raw(spark, root, "corp_events"))
+    return ins.learned_role_weights(labelled)

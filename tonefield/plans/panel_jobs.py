@@ -74,3 +74,7 @@ def hmm_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def identifiability_flags(spark: SparkSession, root: str) -> DataFrame:
     return fit.identifiability_flags(fit.em_fit(_panel(spark, root)))
+
+
+def conditional_sell_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return hmm.conditional_sell_ratio(_panel(spark, root))

@@ -86,3 +86,20 @@ def classifier_scores(spark: SparkSession, root: str, model_dir: str | None = No
     scorer = clf.ClassifierScorer(spark, ensure_model(spark, root, model_dir))
     docs = inputs.headlines(spark, root).select("doc_id", "text_clean")
     return scorer.transform(docs).select("doc_id", "logreg_score", "logreg_label")
+
+
+def model_inference_scores(spark: SparkSession, root: str, model_dir: str | None = None,
+                           batch_size: int = 16) -> DataFrame:
+    """Score every kept headline in batches with an external model: here the
+    stored classifier exported as a numpy model, run in Python workers."""
+    from pyspark.ml import PipelineModel
+
+    from tonefield.functions.scalar import LABELS
+    from tonefield.operators.model_scoring import LinearTextModel, model_scores
+
+    exported = LinearTextModel.from_pipeline(PipelineModel.load(ensure_model(spark, root, model_dir)), list(LABELS))
+
+    def factory() -> LinearTextModel:
+        return exported
+
+    return model_scores(inputs.headlines(spark, root), factory, batch_size=batch_size)
