@@ -37,11 +37,20 @@ def _clean_series(s: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(T.StringType())
-def clean(s: pd.Series) -> pd.Series:
+def _clean_udf(s: pd.Series) -> pd.Series:
+    return _clean_series(s)
+
+
+# Marked nondeterministic so the optimizer evaluates it once per row instead
+# of copying the Python call into every filter and projection that uses it.
+_clean_once = _clean_udf.asNondeterministic()
+
+
+def clean(col: Column) -> Column:
     """strip Unicode white space at both ends, NFKD-normalise, lower-case,
     then replace each run of Unicode white space by one space.  There is no
     second strip: a leading diaeresis decomposes to a leading space."""
-    return _clean_series(s)
+    return _clean_once(col)
 
 
 def clean_python(text: str | None) -> str | None:

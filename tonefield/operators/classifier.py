@@ -62,7 +62,7 @@ def train(train_docs: DataFrame, model_dir: str, vocab_size: int = 10_000, max_i
     total_w = n_docs
     lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label", weightCol="w",
                             regParam=1.0 / (c * total_w), elasticNetParam=0.0, standardization=False,
-                            maxIter=max_iter, tol=1e-8)
+                            maxIter=max_iter, tol=1e-6)
     lr_model = lr.fit(data)
     model = PipelineModel(stages=[*features.stages, lr_model])
     model.write().overwrite().save(model_dir)

@@ -83,8 +83,8 @@ def average_ranks(df: DataFrame, group_cols: list[str], value_col: str, out_col:
                   n_buckets: int = VALUE_BUCKETS) -> DataFrame:
     """Add the average rank (1-based, ties get the mean rank) of ``value_col``
     within each group.  Rows with a null value get a null rank."""
-    vc = (df.where(F.col(value_col).isNotNull())
-          .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")))
+    vc = cut_lineage(df.where(F.col(value_col).isNotNull())
+                     .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")))
     vcb = _value_buckets(vc, group_cols, value_col, n_buckets)
     in_bucket = Window.partitionBy(*group_cols, "_bk").orderBy(value_col)
     vcb = vcb.withColumn("_before", F.coalesce(
@@ -104,7 +104,7 @@ def benjamini_hochberg(df: DataFrame, p_col: str, out_col: str = "p_adj",
     """Add Benjamini-Hochberg adjusted p-values over all rows:
     p_adj(i) = min over j >= i of min(1, p_j * m / j) with p sorted ascending.
     Tied p-values share the value of the last of them."""
-    vc = df.where(F.col(p_col).isNotNull()).groupBy(p_col).agg(F.count(F.lit(1)).alias("_n"))
+    vc = cut_lineage(df.where(F.col(p_col).isNotNull()).groupBy(p_col).agg(F.count(F.lit(1)).alias("_n")))
     vcb = _value_buckets(vc, [], p_col, n_buckets)
     in_bucket = Window.partitionBy("_bk").orderBy(p_col)
     vcb = vcb.withColumn("_upto", F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
@@ -129,7 +129,7 @@ def value_positions(df: DataFrame, group_cols: list[str], value_col: str, id_col
     """Add ``pos``, the 0-based position of each row in ascending value order
     within its group (ties by ``id_col``), and ``group_n``, the group's size.
     Rows with a null value are dropped."""
-    rows = df.where(F.col(value_col).isNotNull())
+    rows = cut_lineage(df.where(F.col(value_col).isNotNull()))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = rows.groupBy(*group_cols).agg(
         F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_bounds"))

@@ -19,6 +19,7 @@ from tonefield.functions.text import tokens
 from tonefield.operators.insider import CLUSTER_BONUS, ROLE_WEIGHTS
 from tonefield.operators.joins import next_after
 from tonefield.operators.ordering import benjamini_hochberg
+from tonefield.session import cut_lineage
 
 
 def zscore_within(value: str, group: list[str]) -> Column:
@@ -73,7 +74,7 @@ def say_do_divergence(say: DataFrame, do: DataFrame) -> DataFrame:
 
 
 def fdr_bh(div: DataFrame, q: float = 0.05) -> DataFrame:
-    tests = div.select("cik", "week_start", normal_two_sided_p(F.col("divergence")).alias("p"))
+    tests = cut_lineage(div.select("cik", "week_start", normal_two_sided_p(F.col("divergence")).alias("p")))
     adj = benjamini_hochberg(tests, "p")
     return adj.select("cik", "week_start", "p", "p_adj", (F.col("p_adj") <= q).alias("significant"))
 

@@ -15,6 +15,7 @@ from tonefield.functions.scalar import simple_return, utc_date, week_start
 from tonefield.functions.stats import correlation_p_value
 from tonefield.operators.ordering import average_ranks
 from tonefield.operators.quotes import weekly_closes
+from tonefield.session import cut_lineage
 
 
 def dated_scores(scored: DataFrame) -> DataFrame:
@@ -55,6 +56,7 @@ def sentiment_return_correlation(panel: DataFrame, methods: dict[str, str] | Non
     items = [F.struct(F.lit(m).alias("method"), F.col(c).alias("x")) for m, c in methods.items()]
     long = (panel.select(F.col("next_return").alias("y"), F.explode(F.array(*items)).alias("_m"))
             .select("_m.method", "_m.x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    long = cut_lineage(long)
     ranked = average_ranks(average_ranks(long, ["method"], "x", "rx"), ["method"], "y", "ry")
     stats = ranked.groupBy("method").agg(
         F.count(F.lit(1)).alias("n"),

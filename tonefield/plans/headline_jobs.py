@@ -13,7 +13,7 @@ from tonefield.operators import metrics, quality, temporal
 from tonefield.operators.scoring import default_scorers, long_form
 from tonefield.operators.scoring import scored_master as build_master
 from tonefield.plans import inputs
-from tonefield.session import new_output_dir
+from tonefield.session import cut_lineage, new_output_dir
 from tonefield.sources.tables import read_raw, write_table
 
 METHOD_LABELS = {"lexicon": "lexicon_label", "dictionary": "dict_label"}
@@ -106,7 +106,8 @@ def method_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def disagreement_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.disagreement_breakdown(_labelled_wide(spark, root))
+    wide = cut_lineage(_labelled_wide(spark, root).select("doc_id", "true_label", "lexicon_label", "dict_label"))
+    return metrics.disagreement_breakdown(wide)
 
 
 def weekly_sentiment_panel(spark: SparkSession, root: str) -> DataFrame:
