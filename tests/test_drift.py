@@ -63,3 +63,10 @@ def test_minhash_close_to_exact(inputs):
 def test_weighted_drift_skips_zero_weight(inputs):
     w = drift.section_weighted_drift(drift.tfidf_drift(inputs)).where(F.col("filing_id") == 20).first()
     assert w.n_sections == 2
+
+
+def test_embedding_drift_one_row_per_pair(inputs):
+    rows = drift.embedding_drift(inputs, vector_size=8, min_count=1, seed=1).collect()
+    assert [(r.filing_id, r.prior_filing_id) for r in rows] == [(20, 10)]
+    # The management discussion is unchanged but the legal section differs.
+    assert 0.0 < rows[0].embedding_drift <= 2.0

@@ -271,3 +271,60 @@ def placebo_drift(d: DriftInputs, seed: int = 7) -> DataFrame:
     return out.select(*PAIR_KEY, F.col("prior_filing_id").alias("placebo_prior_filing_id"),
                       _cosine_drift(F.col("s1"), F.col("s2"), F.col("dot")).alias("placebo_drift"))
 
+
+
+def section_embeddings(d: DriftInputs, vector_size: int = 64, min_count: int = 5, seed: int = 42,
+                       num_partitions: int | None = None) -> DataFrame:
+    """(section_id, filing_id, section, emb): the mean word vector of each
+    kept section under a Word2Vec model trained on all kept sections.
+
+    Training runs ``num_partitions`` parallel tasks (default: the session's
+    default parallelism) and ships only the vocabulary's vectors, whose size
+    is set by the vocabulary and ``vector_size``, not by the corpus."""
+    from pyspark.ml.feature import Word2Vec
+    from pyspark.ml.functions import vector_to_array
+
+    parts = num_partitions or d.tokens.sparkSession.sparkContext.defaultParallelism
+    w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, numPartitions=parts,
+                   inputCol="tokens", outputCol="_vec")
+    model = w2v.fit(d.tokens.select("tokens"))
+    return model.transform(d.tokens).select("section_id", "filing_id", "section",
+                                            vector_to_array(F.col("_vec")).alias("emb"))
+
+
+def filing_embeddings(sections: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """(filing_id, emb): section-weighted mean of the section embeddings.
+    Sections with weight 0 or an all-zero embedding (no known word) are left out."""
+    weights = weights or SECTION_WEIGHTS
+    wmap = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))])
+    rows = (sections.withColumn("_w", F.coalesce(F.try_element_at(wmap, F.col("section")), F.lit(0.0)))
+            .where((F.col("_w") > 0) & F.exists("emb", lambda v: v != 0)))
+    dim = F.size(F.first("emb"))
+    sums = rows.groupBy("filing_id").agg(
+        F.sum("_w").alias("_wsum"),
+        dim.alias("_dim"),
+        F.collect_list(F.struct("_w", "emb")).alias("_parts"))
+    # A filing holds at most one row per section name, so the list is tiny.
+    zero = F.array_repeat(F.lit(0.0), F.col("_dim"))
+    total = F.aggregate("_parts", zero, lambda acc, p: F.zip_with(acc, p["emb"], lambda a, b: a + p["_w"] * b))
+    return sums.select("filing_id", F.transform(total, lambda x: x / F.col("_wsum")).alias("emb"))
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+
+
+def embedding_drift(d: DriftInputs, vector_size: int = 64, min_count: int = 5, seed: int = 42) -> DataFrame:
+    """Per comparable pair: 1 - cosine of the section-weighted mean embeddings
+    of the filing and its prior comparable filing (null when either has none)."""
+    emb = filing_embeddings(section_embeddings(d, vector_size, min_count, seed))
+    prior = emb.select(F.col("filing_id").alias("prior_filing_id"), F.col("emb").alias("prior_emb"))
+    pairs = (d.pairs.select("filing_id", "prior_filing_id", "cik", "fiscal_year", "fiscal_quarter")
+             .join(emb, "filing_id", "left").join(prior, "prior_filing_id", "left"))
+    s1, s2, dot = _dot(F.col("emb"), F.col("emb")), _dot(F.col("prior_emb"), F.col("prior_emb")), \
+        _dot(F.col("emb"), F.col("prior_emb"))
+    cos = dot / F.sqrt(s1 * s2)
+    drift = F.when(F.col("emb").isNotNull() & F.col("prior_emb").isNotNull() & (s1 > 0) & (s2 > 0),
+                   F.lit(1.0) - cos)
+    return pairs.select("filing_id", "prior_filing_id", "cik", "fiscal_year", "fiscal_quarter",
+                        drift.alias("embedding_drift"))

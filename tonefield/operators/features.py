@@ -50,6 +50,7 @@ def smoothed_idf(n_docs: Column | int, df: Column) -> Column:
 
 def tfidf_weights(dt: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
     """(doc_id, term, weight): raw count times smoothed idf, unit length per document."""
+    # The vocabulary is capped at k terms, so its broadcast size is bounded by k.
     v = F.broadcast(vocab.select("term", "doc_count"))
     raw = dt.join(v, "term").withColumn("raw", F.col("cnt") * smoothed_idf(F.lit(float(n_docs)), F.col("doc_count")))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("doc_id")))

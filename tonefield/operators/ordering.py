@@ -61,9 +61,15 @@ def seeded_positions(df: DataFrame, group_cols: list[str], id_col: str, seed: in
     return joined.withColumn(out_col, F.col("_off") + F.col("_r")).drop("_h", "_b", "_r", "_off")
 
 
-def _value_buckets(vc: DataFrame, group_cols: list[str], value_col: str, n_buckets: int) -> DataFrame:
+def _group_count(vc: DataFrame, group_cols: list[str]) -> int:
+    return vc.select(*group_cols).distinct().count() if group_cols else 1
+
+
+def _value_buckets(vc: DataFrame, group_cols: list[str], value_col: str, n_buckets: int,
+                   n_groups: int = 1) -> DataFrame:
     """Assign each distinct value a bucket by approximate per-group quantiles.
-    Equal values always share a bucket, so ties never straddle buckets."""
+    Equal values always share a bucket, so ties never straddle buckets.
+    The per-group bounds are broadcast only when ``n_groups`` is small."""
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = vc.groupBy(*group_cols).agg(
         F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_bounds"))
@@ -72,7 +78,7 @@ def _value_buckets(vc: DataFrame, group_cols: list[str], value_col: str, n_bucke
     if not group_cols:
         vc = vc.withColumn("_all", F.lit(1))
         bounds = bounds.withColumn("_all", F.lit(1))
-    joined = vc.join(F.broadcast(bounds), keys)
+    joined = vc.join(_maybe_broadcast(bounds, n_groups), keys)
     if not group_cols:
         joined = joined.drop("_all")
     return joined.withColumn(
@@ -85,7 +91,8 @@ def average_ranks(df: DataFrame, group_cols: list[str], value_col: str, out_col:
     within each group.  Rows with a null value get a null rank."""
     vc = cut_lineage(df.where(F.col(value_col).isNotNull())
                      .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")))
-    vcb = _value_buckets(vc, group_cols, value_col, n_buckets)
+    n_groups = _group_count(vc, group_cols)
+    vcb = _value_buckets(vc, group_cols, value_col, n_buckets, n_groups)
     in_bucket = Window.partitionBy(*group_cols, "_bk").orderBy(value_col)
     vcb = vcb.withColumn("_before", F.coalesce(
         F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -93,35 +100,44 @@ def average_ranks(df: DataFrame, group_cols: list[str], value_col: str, out_col:
     offsets = totals.withColumn("_off", F.coalesce(
         F.sum("_tot").over(Window.partitionBy(*group_cols).orderBy("_bk")
                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_tot")
-    ranked = (vcb.join(F.broadcast(offsets), [*group_cols, "_bk"])
+    ranked = (vcb.join(_maybe_broadcast(offsets, n_groups * n_buckets), [*group_cols, "_bk"])
               .select(*group_cols, value_col,
                       (F.col("_off") + F.col("_before") + (F.col("_n") + 1) / 2.0).alias(out_col)))
     return df.join(ranked, [*group_cols, value_col], "left")
 
 
 def benjamini_hochberg(df: DataFrame, p_col: str, out_col: str = "p_adj",
-                       n_buckets: int = VALUE_BUCKETS) -> DataFrame:
-    """Add Benjamini-Hochberg adjusted p-values over all rows:
-    p_adj(i) = min over j >= i of min(1, p_j * m / j) with p sorted ascending.
-    Tied p-values share the value of the last of them."""
-    vc = cut_lineage(df.where(F.col(p_col).isNotNull()).groupBy(p_col).agg(F.count(F.lit(1)).alias("_n")))
-    vcb = _value_buckets(vc, [], p_col, n_buckets)
-    in_bucket = Window.partitionBy("_bk").orderBy(p_col)
+                       n_buckets: int = VALUE_BUCKETS, group_cols: list[str] | None = None,
+                       weight_col: str | None = None) -> DataFrame:
+    """Add Benjamini-Hochberg adjusted p-values within each group (or over all
+    rows): p_adj(i) = min over j >= i of min(1, p_j * m / j) with p sorted
+    ascending.  Tied p-values share the value of the last of them.
+
+    With ``weight_col`` a row counts as that many copies of its test, both in
+    ``m`` and in the ranks (a bootstrap draw that picks a unit twice)."""
+    g = list(group_cols or [])
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    vc = cut_lineage(df.where(F.col(p_col).isNotNull()).groupBy(*g, p_col)
+                     .agg(F.sum(weight).alias("_n")))
+    n_groups = _group_count(vc, g)
+    vcb = _value_buckets(vc, g, p_col, n_buckets, n_groups)
+    in_bucket = Window.partitionBy(*g, "_bk").orderBy(p_col)
     vcb = vcb.withColumn("_upto", F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    totals = vcb.groupBy("_bk").agg(F.sum("_n").alias("_tot"))
+    totals = vcb.groupBy(*g, "_bk").agg(F.sum("_n").alias("_tot"))
+    by_bucket = Window.partitionBy(*g).orderBy("_bk")
     offsets = (totals
                .withColumn("_off", F.coalesce(F.sum("_tot").over(
-                   Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_m", F.sum("_tot").over(Window.partitionBy())))
-    q = (vcb.join(F.broadcast(offsets), "_bk")
+                   by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_m", F.sum("_tot").over(Window.partitionBy(*g))))
+    q = (vcb.join(_maybe_broadcast(offsets, n_groups * n_buckets), [*g, "_bk"])
          .withColumn("_q", F.least(F.lit(1.0), F.col(p_col) * F.col("_m") / (F.col("_off") + F.col("_upto")))))
     q = q.withColumn("_suffix", F.min("_q").over(in_bucket.rowsBetween(0, Window.unboundedFollowing)))
-    bucket_min = q.groupBy("_bk").agg(F.min("_q").alias("_bmin"))
+    bucket_min = q.groupBy(*g, "_bk").agg(F.min("_q").alias("_bmin"))
     later = bucket_min.withColumn("_later", F.min("_bmin").over(
-        Window.orderBy("_bk").rowsBetween(1, Window.unboundedFollowing))).drop("_bmin")
-    adj = (q.join(F.broadcast(later), "_bk")
-           .select(p_col, F.least("_suffix", F.coalesce("_later", F.lit(1.0))).alias(out_col)))
-    return df.join(adj, p_col, "left")
+        by_bucket.rowsBetween(1, Window.unboundedFollowing))).drop("_bmin")
+    adj = (q.join(_maybe_broadcast(later, n_groups * n_buckets), [*g, "_bk"])
+           .select(*g, p_col, F.least("_suffix", F.coalesce("_later", F.lit(1.0))).alias(out_col)))
+    return df.join(adj, [*g, p_col], "left")
 
 
 def value_positions(df: DataFrame, group_cols: list[str], value_col: str, id_col: str,
@@ -130,6 +146,7 @@ def value_positions(df: DataFrame, group_cols: list[str], value_col: str, id_col
     within its group (ties by ``id_col``), and ``group_n``, the group's size.
     Rows with a null value are dropped."""
     rows = cut_lineage(df.where(F.col(value_col).isNotNull()))
+    n_groups = _group_count(rows, group_cols)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = rows.groupBy(*group_cols).agg(
         F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_bounds"))
@@ -138,7 +155,7 @@ def value_positions(df: DataFrame, group_cols: list[str], value_col: str, id_col
         rows = rows.withColumn("_all", F.lit(1))
         bounds = bounds.withColumn("_all", F.lit(1))
     v = F.col(value_col)
-    keyed = rows.join(F.broadcast(bounds), keys).withColumn(
+    keyed = rows.join(_maybe_broadcast(bounds, n_groups), keys).withColumn(
         "_bk", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
     in_bucket = Window.partitionBy(*keys, "_bk").orderBy(value_col, id_col)
     keyed = keyed.withColumn("_r", F.row_number().over(in_bucket) - 1)
@@ -146,6 +163,6 @@ def value_positions(df: DataFrame, group_cols: list[str], value_col: str, id_col
     offsets = (sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(
         Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("group_n", F.sum("_cnt").over(Window.partitionBy(*keys))).drop("_cnt"))
-    out = keyed.join(F.broadcast(offsets), [*keys, "_bk"]).withColumn("pos", F.col("_off") + F.col("_r"))
+    out = keyed.join(_maybe_broadcast(offsets, n_groups * n_buckets), [*keys, "_bk"]).withColumn("pos", F.col("_off") + F.col("_r"))
     out = out.drop("_bk", "_r", "_off")
     return out.drop("_all") if not group_cols else out

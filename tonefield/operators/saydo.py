@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from tonefield.functions.scalar import week_start
 from tonefield.functions.stats import normal_two_sided_p
 from tonefield.functions.text import tokens
 from tonefield.operators.insider import CLUSTER_BONUS, ROLE_WEIGHTS
-from tonefield.operators.joins import next_after
-from tonefield.operators.ordering import benjamini_hochberg
+from tonefield.operators.joins import broadcast_if_small, next_after
+from tonefield.operators.ordering import benjamini_hochberg, seeded_hash, seeded_positions
 from tonefield.session import cut_lineage
 
 
@@ -174,3 +175,104 @@ def cold_start_fallback(panel: DataFrame, firms: DataFrame, min_t: int = 18) ->
     out = per.join(sectors, "sector", "left").withColumn("fallback", F.col("T") < min_t)
     return out.select("entity_id", "T", "own_mean", "fallback",
                       F.when(F.col("fallback"), F.col("sector_mean")).otherwise(F.col("own_mean")).alias("used_mean"))
+
+
+def lagged_return_covariates(returns: DataFrame, ticker_cik: DataFrame,
+                             horizons: tuple[int, ...] = (1, 4, 26)) -> DataFrame:
+    """(cik, week_start, ret_<k>...): the company's rolling returns as known
+    when the week starts, i.e. those of the week before."""
+    cols = [F.col(f"ret_{k}") for k in horizons]
+    return (returns.join(ticker_cik, "ticker")
+            .select("cik", F.date_add("week_start", 7).alias("week_start"), *cols))
+
+
+def within_ols(df: DataFrame, entity: str, y: str, xs: list[str]) -> tuple[DataFrame, list[float]]:
+    """Panel least squares of ``y`` on ``xs`` with one intercept per entity
+    (the within estimator): adds ``_resid``, y minus the entity mean minus
+    the slopes times the entity-demeaned covariates.  Rows with a null ``y``
+    or covariate are dropped.  The slopes come from one aggregate of the
+    k x k cross-product moments; only those k(k+3)/2 sums reach the driver."""
+    present = F.col(y).isNotNull()
+    for x in xs:
+        present = present & F.col(x).isNotNull()
+    rows = df.where(present)
+    w = Window.partitionBy(entity)
+    dm = rows.select("*", *[(F.col(c) - F.avg(c).over(w)).alias(f"_dm_{c}") for c in [y, *xs]])
+    k = len(xs)
+    moments = [F.sum(F.col(f"_dm_{xs[i]}") * F.col(f"_dm_{xs[j]}")).alias(f"xx_{i}_{j}")
+               for i in range(k) for j in range(i, k)]
+    moments += [F.sum(F.col(f"_dm_{xs[i]}") * F.col(f"_dm_{y}")).alias(f"xy_{i}") for i in range(k)]
+    m = dm.agg(*moments).first()
+    xx = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            xx[i, j] = xx[j, i] = m[f"xx_{i}_{j}"] or 0.0
+    xy = np.array([m[f"xy_{i}"] or 0.0 for i in range(k)])
+    beta = np.linalg.lstsq(xx, xy, rcond=None)[0] if xx.any() else np.zeros(k)
+    fitted = sum((F.lit(float(b)) * F.col(f"_dm_{x}") for b, x in zip(beta, xs)), F.lit(0.0))
+    out = dm.withColumn("_resid", F.col(f"_dm_{y}") - fitted)
+    return out.drop(*[f"_dm_{c}" for c in [y, *xs]]), [float(b) for b in beta]
+
+
+def residualized_divergence(say: DataFrame, do: DataFrame, covariates: DataFrame,
+                            window: int = 12, min_rows: int = 4) -> DataFrame:
+    """Say and do z-scores residualised on the covariates by two separate
+    panel regressions (company intercepts), then per company-week the product
+    of the two residuals and their correlation over the company's last
+    ``window`` weeks that have both (null below ``min_rows`` such weeks)."""
+    xs = [c for c in covariates.columns if c not in ("cik", "week_start")]
+    s_rows = say.select("cik", "week_start", "say_z").join(covariates, ["cik", "week_start"])
+    d_rows = company_do(do).select("cik", "week_start", "do_z").join(covariates, ["cik", "week_start"])
+    s_res, s_beta = within_ols(s_rows, "cik", "say_z", xs)
+    d_res, d_beta = within_ols(d_rows, "cik", "do_z", xs)
+    j = (s_res.select("cik", "week_start", "say_z", F.col("_resid").alias("say_resid"))
+         .join(d_res.select("cik", "week_start", "do_z", F.col("_resid").alias("do_resid")), ["cik", "week_start"]))
+    roll = Window.partitionBy("cik").orderBy("week_start").rowsBetween(-(window - 1), 0)
+    n = F.count(F.lit(1)).over(roll)
+    return j.select(
+        "cik", "week_start", "say_z", "do_z", "say_resid", "do_resid",
+        (F.col("say_resid") * F.col("do_resid")).alias("resid_product"),
+        F.when(n >= min_rows, F.corr("say_resid", "do_resid").over(roll)).alias("rolling_corr"),
+        n.cast("int").alias("window_rows"))
+
+
+def universe_draws(units: DataFrame, unit_col: str, replicates: int, seed: int = 11) -> DataFrame:
+    """(replicate, <unit_col>, copies): ``replicates`` bootstrap resamples of
+    the unit universe, each drawing n units with replacement (n = number of
+    distinct units).  Draws are generated by ``range`` across partitions and
+    are reproducible from ``seed``; units not drawn in a replicate are absent."""
+    distinct = units.select(unit_col).distinct()
+    positioned = seeded_positions(distinct, [], unit_col, f"universe-{seed}")
+    n = positioned.select("group_size").first()
+    if n is None:
+        schema = f"replicate long, {unit_col} {units.schema[unit_col].dataType.simpleString()}, copies long"
+        return units.sparkSession.createDataFrame([], schema)
+    n = int(n[0])
+    spark = units.sparkSession
+    draws = spark.range(replicates * n).select(
+        (F.col("id") / F.lit(n)).cast("long").alias("replicate"),
+        F.pmod(seeded_hash(f"draw-{seed}", F.col("id")), F.lit(n)).alias("position"))
+    counts = draws.groupBy("replicate", "position").agg(F.count(F.lit(1)).alias("copies"))
+    lookup = broadcast_if_small(positioned.select(unit_col, "position"))
+    return counts.join(lookup, "position").select("replicate", unit_col, "copies")
+
+
+def bootstrap_stability(div: DataFrame, q: float = 0.05, replicates: int = 200, seed: int = 11) -> DataFrame:
+    """Per weekly divergence test: its full-sample BH decision and the share of
+    company-universe bootstrap resamples, among those that draw its company,
+    in which it stays significant (BH at ``q`` over the resampled test set,
+    each drawn copy of a company counting as its own tests)."""
+    full = fdr_bh(div, q).join(div.select("cik", "week_start", "divergence"), ["cik", "week_start"])
+    tests = cut_lineage(full.select("cik", "week_start", "p"))
+    draws = universe_draws(tests, "cik", replicates, seed)
+    per_rep = tests.join(draws, "cik")
+    adj = benjamini_hochberg(per_rep, "p", out_col="p_rep", group_cols=["replicate"], weight_col="copies")
+    stab = adj.groupBy("cik", "week_start").agg(
+        F.count(F.lit(1)).alias("n_drawn"),
+        F.count_if(F.col("p_rep") <= F.lit(q)).alias("n_significant"))
+    out = full.join(stab, ["cik", "week_start"], "left")
+    n_drawn = F.coalesce("n_drawn", F.lit(0)).cast("long")
+    return out.select(
+        "cik", "week_start", "divergence", "p", "p_adj", F.col("significant").alias("finding"),
+        n_drawn.alias("n_drawn"), F.coalesce("n_significant", F.lit(0)).cast("long").alias("n_significant"),
+        F.when(n_drawn > 0, F.col("n_significant") / n_drawn).alias("stability_share"))

@@ -264,3 +264,9 @@ def asof_filing_snapshot(spark: SparkSession, root: str) -> DataFrame:
                         ["filing_id", "filed_at", "drift_weighted"], order_cols=["filing_id"], strict=True)
     return found.select("ticker", "week_start", "filing_id", "filed_at", "drift_weighted")
 
+
+
+def embedding_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per filing with a prior comparable: 1 - cosine of section-weighted mean
+    Word2Vec embeddings (model trained on all kept sections)."""
+    return dr.embedding_drift(_inputs(spark, root))

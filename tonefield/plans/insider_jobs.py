@@ -148,3 +148,17 @@ def delisting_fill(spark: SparkSession, root: str) -> DataFrame:
 def learned_role_weights(spark: SparkSession, root: str) -> DataFrame:
     labelled = ins.misconduct_labels(_open_market(spark, root), read_raw(spark, root, "corp_events"))
     return ins.learned_role_weights(labelled)
+
+
+def residualized_divergence(spark: SparkSession, root: str, window: int = 12) -> DataFrame:
+    """Say and do residuals after panel regressions on the company's lagged
+    1/4/26-week returns: their product and rolling correlation per week."""
+    covariates = saydo.lagged_return_covariates(weekly_rolling_returns(inputs.prices(spark, root)),
+                                                inputs.ticker_to_cik(spark, root))
+    return saydo.residualized_divergence(_say(spark, root), _do(spark, root), covariates, window)
+
+
+def bootstrap_stability(spark: SparkSession, root: str, replicates: int = 200, seed: int = 11) -> DataFrame:
+    """Share of company-universe bootstrap resamples in which each weekly
+    divergence test stays significant under Benjamini-Hochberg at q = 0.05."""
+    return saydo.bootstrap_stability(_divergence(spark, root), replicates=replicates, seed=seed)
