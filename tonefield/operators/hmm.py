@@ -104,34 +104,51 @@ def _logsumexp(a: np.ndarray, axis: int) -> np.ndarray:
 
 
 def forward_backward(le: np.ndarray, log_pi: np.ndarray, log_a: np.ndarray):
-    """Log-space forward-backward for a (T, 2) array of log-emissions.
+    """Scaled forward-backward for a (T, 2) array of log-emissions.
+
+    Each step's emissions are shifted by their maximum before exponentiating
+    and every forward step is normalised, so no probability underflows; the
+    log of each step's normaliser plus its shift is the log-likelihood
+    increment.  The two-state recursion runs on Python floats (a numpy call
+    per step would cost more than the arithmetic).
 
     Returns (filtered posteriors (T,2), smoothed posteriors (T,2),
     per-step log-likelihood increments (T,), pairwise posteriors (T-1,2,2))."""
     n = le.shape[0]
-    log_alpha = np.empty_like(le)
-    inc = np.empty(n)
-    a = log_pi + le[0]
-    inc[0] = _logsumexp(a, 0)
-    log_alpha[0] = a - inc[0]
+    shift = np.max(le, axis=1)
+    shift = np.where(np.isfinite(shift), shift, 0.0)
+    e = np.exp(le - shift[:, None])
+    a = np.exp(log_a)
+    a00, a01, a10, a11 = (float(v) for v in a.ravel())
+    e0, e1 = e[:, 0].tolist(), e[:, 1].tolist()
+    f0, f1, c = [0.0] * n, [0.0] * n, [0.0] * n
+    pi = np.exp(log_pi)
+    x0, x1 = float(pi[0]) * e0[0], float(pi[1]) * e1[0]
+    tot = x0 + x1
+    c[0], f0[0], f1[0] = tot, x0 / tot, x1 / tot
     for t in range(1, n):
-        a = le[t] + _logsumexp(log_alpha[t - 1][:, None] + log_a, 0)
-        inc[t] = _logsumexp(a, 0)
-        log_alpha[t] = a - inc[t]
-    log_beta = np.zeros_like(le)
+        p0, p1 = f0[t - 1], f1[t - 1]
+        x0 = (p0 * a00 + p1 * a10) * e0[t]
+        x1 = (p0 * a01 + p1 * a11) * e1[t]
+        tot = x0 + x1
+        c[t], f0[t], f1[t] = tot, x0 / tot, x1 / tot
+    b0, b1 = [1.0] * n, [1.0] * n
     for t in range(n - 2, -1, -1):
-        b = _logsumexp(log_a + (le[t + 1] + log_beta[t + 1])[None, :], 1)
-        log_beta[t] = b - inc[t + 1]
-    log_gamma = log_alpha + log_beta
-    log_gamma -= _logsumexp(log_gamma, 1)[:, None]
+        y0, y1 = e0[t + 1] * b0[t + 1], e1[t + 1] * b1[t + 1]
+        b0[t] = (a00 * y0 + a01 * y1) / c[t + 1]
+        b1[t] = (a10 * y0 + a11 * y1) / c[t + 1]
+    alpha = np.column_stack([f0, f1])
+    beta = np.column_stack([b0, b1])
+    gamma = alpha * beta
+    gamma /= gamma.sum(axis=1, keepdims=True)
+    scale = np.asarray(c)
+    inc = np.log(scale) + shift
     if n > 1:
-        xi = (log_alpha[:-1, :, None] + log_a[None, :, :] + (le[1:] + log_beta[1:])[:, None, :]
-              - inc[1:, None, None])
-        xi = xi - _logsumexp(xi.reshape(n - 1, 4), 1)[:, None, None]
-        xi = np.exp(xi)
+        xi = alpha[:-1, :, None] * a[None, :, :] * (e[1:] * beta[1:])[:, None, :] / scale[1:, None, None]
+        xi = xi / xi.reshape(n - 1, 4).sum(axis=1)[:, None, None]
     else:
         xi = np.zeros((0, 2, 2))
-    return np.exp(log_alpha), np.exp(log_gamma), inc, xi
+    return alpha, gamma, inc, xi
 
 
 POSTERIOR_SCHEMA = ("entity_id long, t int, p_filtered double, p_smoothed double, "

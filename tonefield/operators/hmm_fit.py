@@ -176,13 +176,29 @@ def fit_entity(pdf: pd.DataFrame, cfg: EMSettings) -> dict:
 PANEL_INPUT = ["entity_id", "t", "x", "s", "delta", "o", "a_s", "a_d"]
 
 
+# Fit tasks per core: enough that long series do not leave cores idle.
+FIT_TASKS_PER_CORE = 4
+
+
+def spread_groups(rows: DataFrame, keys: list[str], n_groups: int) -> DataFrame:
+    """Hash-partition ``rows`` by ``keys`` into enough partitions for the
+    cluster's cores (never more than the groups).  The fits are CPU-heavy on
+    little data, so size-based partition coalescing would serialise them; an
+    explicit partition count keeps them spread, and the grouped operator
+    reuses this partitioning without a second shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(n_groups, FIT_TASKS_PER_CORE * cores)), *keys)
+
+
 def em_fit(panel: DataFrame, cfg: EMSettings = EMSettings()) -> DataFrame:
     """Best-of-starts EM fit per entity (the truth columns are not read)."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         rec = fit_entity(pdf, cfg)
         rec["cell"] = float(cfg.v_prior)
         return pd.DataFrame([rec])
-    return panel.select(*PANEL_INPUT).groupBy("entity_id").applyInPandas(run, FIT_SCHEMA)
+    rows = panel.select(*PANEL_INPUT)
+    n_entities = rows.select("entity_id").distinct().count()
+    return spread_groups(rows, ["entity_id"], n_entities).groupBy("entity_id").applyInPandas(run, FIT_SCHEMA)
 
 
 def em_fit_grid(panel: DataFrame, v_priors: list[float], cfg: EMSettings = EMSettings()) -> DataFrame:
@@ -198,7 +214,9 @@ def em_fit_grid(panel: DataFrame, v_priors: list[float], cfg: EMSettings = EMSet
         rec["cell"] = v
         return pd.DataFrame([rec])
 
-    return grid.groupBy("entity_id", "cell").applyInPandas(run, FIT_SCHEMA)
+    n_groups = panel.select("entity_id").distinct().count() * len(v_priors)
+    return spread_groups(grid, ["entity_id", "cell"], n_groups).groupBy("entity_id", "cell").applyInPandas(
+        run, FIT_SCHEMA)
 
 
 def fit_posteriors(fits: DataFrame, panel: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonefield.operators import hmm
 from tonefield.operators import hmm_fit as fit
 from tonefield.operators.quality import entity_panel_quality_report as panel_rules
+from tonefield.session import cut_lineage
 from tonefield.sources.tables import read_raw
 
 # Prior strengths V of the state-mean shrinkage swept by the parameter sweep.
@@ -68,7 +69,9 @@ def hmm_em_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def hmm_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
     panel = _panel(spark, root)
-    fits = fit.em_fit_grid(panel, PRIOR_GRID)
+    # The fits are read once per prior cell and again for the parameter
+    # errors; materialise them once instead of refitting for each read.
+    fits = cut_lineage(fit.em_fit_grid(panel, PRIOR_GRID))
     return fit.judge(fit.sweep_metrics(fits, panel), spark)
 
 
