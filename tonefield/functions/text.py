@@ -83,11 +83,12 @@ def tokens(col: Column) -> Column:
 
 
 def bigrams(tok: Column) -> Column:
-    """Adjacent token pairs joined by one space."""
+    """Adjacent token pairs joined by one space: the array zipped with itself
+    shifted by one, so the work is linear in the number of tokens."""
+    n = F.size(tok) - 1
     return F.when(
         F.size(tok) >= 2,
-        F.transform(F.slice(tok, 1, F.size(tok) - 1),
-                    lambda t, i: F.concat(t, F.lit(" "), F.get(tok, i + 1))),
+        F.zip_with(F.slice(tok, 1, n), F.slice(tok, 2, n), lambda a, b: F.concat(a, F.lit(" "), b)),
     ).otherwise(F.array().cast("array<string>"))
 
 

@@ -23,6 +23,8 @@ PAIR_KEY = ["filing_id", "section"]
 # Section weights of the weighted filing drift.
 SECTION_WEIGHTS = {"mdna": 1.0, "risk_factors": 0.8, "legal": 0.6, "business": 0.4, "exhibits": 0.0}
 MINHASH_FUNCTIONS = 128
+# Modulus of the min-hash family: the Mersenne prime 2^31 - 1.
+MINHASH_PRIME = 2_147_483_647
 
 
 def term_counts(sec_tokens: DataFrame) -> DataFrame:
@@ -107,12 +109,29 @@ def tfidf_drift(d: DriftInputs, min_df: int = 5, max_df_share: float = 0.95) ->
                       _cosine_drift(F.col("s1"), F.col("s2"), F.col("dot")).alias("drift"))
 
 
-def minhash_signatures(sec_tokens: DataFrame, n_hashes: int = MINHASH_FUNCTIONS) -> DataFrame:
-    """(section_id, sig): per hash function the minimum hash over distinct tokens."""
-    distinct = F.array_distinct(F.col("tokens"))
-    sig = F.transform(F.sequence(F.lit(0), F.lit(n_hashes - 1)),
-                      lambda i: F.array_min(F.transform(distinct, lambda t: F.xxhash64(t, i))))
-    return sec_tokens.select("section_id", F.when(F.size(distinct) > 0, sig).alias("sig"))
+def _minhash_coefficients(n_hashes: int, seed: int) -> list[tuple[int, int]]:
+    """(a, b) pairs of the universal hash family h -> (a * h + b) mod p."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, MINHASH_PRIME, n_hashes)
+    b = rng.integers(0, MINHASH_PRIME, n_hashes)
+    return [(int(x), int(y)) for x, y in zip(a, b)]
+
+
+def minhash_signatures(sec_tokens: DataFrame, n_hashes: int = MINHASH_FUNCTIONS, seed: int = 1) -> DataFrame:
+    """(section_id, sig): per hash function the minimum hash over distinct tokens.
+
+    Each distinct token is hashed to [0, p) once; the ``n_hashes`` functions
+    are (a * h + b) mod p with p = 2^31 - 1, so every product stays below
+    2^62 and the inner loop is integer arithmetic only."""
+    prime = F.lit(MINHASH_PRIME).cast("long")
+    base = sec_tokens.select("section_id", F.transform(
+        F.array_distinct(F.col("tokens")), lambda t: F.pmod(F.xxhash64(t), prime)).alias("_h"))
+    coeffs = F.array(*[F.struct(F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"))
+                       for a, b in _minhash_coefficients(n_hashes, seed)])
+    sig = F.transform(coeffs, lambda c: F.array_min(
+        F.transform(F.col("_h"), lambda h: F.pmod(c["a"] * h + c["b"], prime))))
+    return base.select("section_id", F.when(F.size("_h") > 0, sig).alias("sig"))
 
 
 def minhash_drift(d: DriftInputs, n_hashes: int = MINHASH_FUNCTIONS) -> DataFrame:

@@ -8,6 +8,8 @@ reports, so their size is bounded by k and they may be broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,14 @@ from tonefield.functions.scalar import month_label, utc_date
 from tonefield.functions.text import tokens, unigrams_and_bigrams
 
 
-def doc_terms(docs: DataFrame, terms: Column) -> DataFrame:
-    """(doc_id, term, cnt) from an array-of-terms expression over ``docs``."""
-    return (docs.select("doc_id", F.explode(terms).alias("term"))
+def doc_terms(docs: DataFrame, terms: Callable[[Column], Column] | None = None) -> DataFrame:
+    """(doc_id, term, cnt): ``terms`` maps the token array of ``text_clean``
+    to the array of terms (default: unigrams and bigrams).  Tokens are
+    extracted once per document into their own column, so the term
+    expression reuses them instead of re-running the token pattern."""
+    terms = terms or unigrams_and_bigrams
+    tok = docs.select("doc_id", tokens(F.col("text_clean")).alias("_tok"))
+    return (tok.select("doc_id", F.explode(terms(F.col("_tok"))).alias("term"))
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("cnt")))
 
 
@@ -33,13 +40,8 @@ def top_terms(stats: DataFrame, k: int) -> DataFrame:
         Window.orderBy(F.desc("corpus_count"), F.asc("term"))).cast("int"))
 
 
-def headline_terms(docs: DataFrame) -> Column:
-    """Unigrams and adjacent-token bigrams of the clean text."""
-    return unigrams_and_bigrams(tokens(F.col("text_clean")))
-
-
 def vocabulary_topk(docs: DataFrame, k: int = 10_000) -> DataFrame:
-    stats = term_stats(doc_terms(docs, headline_terms(docs)))
+    stats = term_stats(doc_terms(docs))
     return top_terms(stats, k).select("term", "rank", "corpus_count", "doc_count")
 
 
@@ -58,7 +60,7 @@ def tfidf_weights(dt: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
 
 
 def tfidf_features(docs: DataFrame, k: int = 10_000) -> DataFrame:
-    dt = doc_terms(docs, headline_terms(docs))
+    dt = doc_terms(docs)
     vocab = top_terms(term_stats(dt), k)
     return tfidf_weights(dt, vocab, docs.count())
 
@@ -76,9 +78,11 @@ def keyword_spectrogram(docs: DataFrame, stop_words: list[str] | None = None, vo
     stop = sorted(set(stop_words if stop_words is not None else default_stop_words()))
     dated = docs.where(F.col("published_at").isNotNull()).select(
         "doc_id", "text_clean", month_label(utc_date(F.col("published_at"))).alias("month"))
-    stop_arr = F.array(*[F.lit(w) for w in stop]) if stop else F.array().cast("array<string>")
-    terms = F.filter(tokens(F.col("text_clean")), lambda t: ~F.array_contains(stop_arr, t))
-    dt = doc_terms(dated, terms)
+    dt = doc_terms(dated, lambda tok: tok)
+    if stop:
+        # The stop list is a fixed word list, so broadcasting it is bounded.
+        stop_df = docs.sparkSession.createDataFrame([(w,) for w in stop], "term string")
+        dt = dt.join(F.broadcast(stop_df), "term", "left_anti")
     n_docs = dated.count()
     vocab = top_terms(term_stats(dt), vocab_size)
     weights = tfidf_weights(dt, vocab, n_docs)
