@@ -121,26 +121,33 @@ def _minhash_coefficients(n_hashes: int, seed: int) -> list[tuple[int, int]]:
 def minhash_signatures(sec_tokens: DataFrame, n_hashes: int = MINHASH_FUNCTIONS, seed: int = 1) -> DataFrame:
     """(section_id, sig): per hash function the minimum hash over distinct tokens.
 
-    Each distinct token is hashed to [0, p) once; the ``n_hashes`` functions
-    are (a * h + b) mod p with p = 2^31 - 1, so every product stays below
-    2^62 and the inner loop is integer arithmetic only."""
+    Each distinct token of a section is hashed to [0, p) once; the
+    ``n_hashes`` functions are (a * h + b) mod p with p = 2^31 - 1 (every
+    product stays below 2^62).  The minima are one grouped aggregate of
+    ``n_hashes`` ``min`` columns: generated code, combined map-side, so a
+    section reaches the shuffle as one row.  Sections without tokens get
+    no row."""
     prime = F.lit(MINHASH_PRIME).cast("long")
-    base = sec_tokens.select("section_id", F.transform(
-        F.array_distinct(F.col("tokens")), lambda t: F.pmod(F.xxhash64(t), prime)).alias("_h"))
-    coeffs = F.array(*[F.struct(F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"))
-                       for a, b in _minhash_coefficients(n_hashes, seed)])
-    sig = F.transform(coeffs, lambda c: F.array_min(
-        F.transform(F.col("_h"), lambda h: F.pmod(c["a"] * h + c["b"], prime))))
-    return base.select("section_id", F.when(F.size("_h") > 0, sig).alias("sig"))
+    hashed = (sec_tokens.select("section_id", F.explode(F.array_distinct(F.col("tokens"))).alias("_t"))
+              .select("section_id", F.pmod(F.xxhash64("_t"), prime).alias("_h")))
+    coeffs = _minhash_coefficients(n_hashes, seed)
+    mins = [F.min(F.pmod(F.lit(a).cast("long") * F.col("_h") + F.lit(b).cast("long"), prime)).alias(f"_m{i}")
+            for i, (a, b) in enumerate(coeffs)]
+    return hashed.groupBy("section_id").agg(*mins).select(
+        "section_id", F.array(*[F.col(f"_m{i}") for i in range(n_hashes)]).alias("sig"))
 
 
 def minhash_drift(d: DriftInputs, n_hashes: int = MINHASH_FUNCTIONS) -> DataFrame:
+    """Per section pair: the share of hash functions whose minima agree, an
+    estimate of the token-set Jaccard similarity (0 when one side has no
+    tokens, null when neither has)."""
     sigs = minhash_signatures(d.tokens, n_hashes)
     sp = (d.section_pairs
-          .join(sigs.select(F.col("section_id").alias("cur_section_id"), F.col("sig").alias("s1")), "cur_section_id")
+          .join(sigs.select(F.col("section_id").alias("cur_section_id"), F.col("sig").alias("s1")),
+                "cur_section_id", "left")
           .join(sigs.select(F.col("section_id").alias("prior_section_id"), F.col("sig").alias("s2")),
-                "prior_section_id"))
-    agree = F.size(F.filter(F.zip_with("s1", "s2", lambda a, b: F.coalesce(a == b, F.lit(False))), lambda x: x))
+                "prior_section_id", "left"))
+    agree = F.size(F.filter(F.zip_with("s1", "s2", lambda a, b: a == b), lambda x: x))
     empty = F.col("s1").isNull() & F.col("s2").isNull()
     one_empty = F.col("s1").isNull() | F.col("s2").isNull()
     est = F.when(empty, F.lit(None).cast("double")).when(one_empty, F.lit(0.0)).otherwise(agree / F.lit(float(n_hashes)))
