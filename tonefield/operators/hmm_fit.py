@@ -277,7 +277,7 @@ def sweep_metrics(fits: DataFrame, panel: DataFrame) -> DataFrame:
     return wide.select("cell", F.explode(F.array(*items)).alias("r")).select("cell", "r.*")
 
 
-def judge(metrics: DataFrame, spark: SparkSession) -> DataFrame:
+def apply_thresholds(metrics: DataFrame, spark: SparkSession) -> DataFrame:
     """Join metric values with the threshold table and mark pass / fail."""
     th = spark.createDataFrame(THRESHOLDS, "metric string, op string, limit double")
     passed = F.when(F.col("op") == "<=", F.col("value") <= F.col("limit")).otherwise(F.col("value") >= F.col("limit"))

@@ -72,7 +72,7 @@ def hmm_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
     # The fits are read once per prior cell and again for the parameter
     # errors; materialise them once instead of refitting for each read.
     fits = cut_lineage(fit.em_fit_grid(panel, PRIOR_GRID))
-    return fit.judge(fit.sweep_metrics(fits, panel), spark)
+    return fit.apply_thresholds(fit.sweep_metrics(fits, panel), spark)
 
 
 def identifiability_flags(spark: SparkSession, root: str) -> DataFrame:
