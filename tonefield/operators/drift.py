@@ -18,6 +18,7 @@ from tonefield.operators import filings as fl
 from tonefield.operators.joins import broadcast_if_small
 from tonefield.operators.lexicon import category_count_column, compile_lexicon
 from tonefield.operators.ordering import seeded_hash
+from tonefield.session import cut_lineage
 
 PAIR_KEY = ["filing_id", "section"]
 # Section weights of the weighted filing drift.
@@ -66,7 +67,9 @@ class DriftInputs:
     """Kept sections, comparable pairs and section pairs of one filing table."""
 
     def __init__(self, sections: DataFrame, mode: str = "last_filed"):
-        self.kept = fl.kept_sections(sections, mode)
+        # Cleaning runs in Python workers and every measure reads the kept
+        # sections several times; materialise them once per run.
+        self.kept = cut_lineage(fl.kept_sections(sections, mode))
         self.filings = fl.kept_filings(self.kept)
         self.pairs = fl.prior_comparable_pairs(self.filings)
         self.section_pairs = fl.section_pairs(self.kept, self.pairs)
