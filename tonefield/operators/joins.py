@@ -99,8 +99,10 @@ def next_after(left: DataFrame, right: DataFrame, keys: list[str], left_time: st
         if c not in keys:
             r2 = r2.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
     both = l2.unionByName(r2)
-    w = (Window.partitionBy(*keys).orderBy("_t", "_kind")
-         .rowsBetween(0, Window.unboundedFollowing))
-    found = both.withColumn("_found", F.first("_v", ignorenulls=True).over(w))
+    # The nearest following right row is the latest one in descending order;
+    # a frame growing from the partition start is evaluated incrementally.
+    w = (Window.partitionBy(*keys).orderBy(F.col("_t").desc(), F.col("_kind").desc())
+         .rowsBetween(Window.unboundedPreceding, 0))
+    found = both.withColumn("_found", F.last("_v", ignorenulls=True).over(w))
     return (found.where(F.col("_kind") == left_kind)
             .select(*lcols, *[F.col(f"_found.{c}").alias(c) for c in value_cols]))

@@ -61,8 +61,17 @@ def seeded_positions(df: DataFrame, group_cols: list[str], id_col: str, seed: in
     return joined.withColumn(out_col, F.col("_off") + F.col("_r")).drop("_h", "_b", "_r", "_off")
 
 
-def _group_count(vc: DataFrame, group_cols: list[str]) -> int:
-    return vc.select(*group_cols).distinct().count() if group_cols else 1
+def _group_shape(vc: DataFrame, group_cols: list[str], n_buckets: int | None) -> tuple[int, int]:
+    """(number of groups, value buckets per group).  Without an explicit
+    ``n_buckets``, groups get one bucket per ``ROWS_PER_BUCKET`` distinct
+    values of the largest group (at most ``VALUE_BUCKETS``), so small groups
+    skip the quantile sketch and large ones are still split."""
+    sizes = vc.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    shape = sizes.agg(F.count(F.lit(1)).alias("g"), F.max("_rows").alias("m")).first()
+    n_groups, largest = int(shape["g"] or 0), int(shape["m"] or 0)
+    if n_buckets is None:
+        n_buckets = min(VALUE_BUCKETS, max(1, math.ceil(largest / ROWS_PER_BUCKET)))
+    return max(n_groups, 1), n_buckets
 
 
 def _value_buckets(vc: DataFrame, group_cols: list[str], value_col: str, n_buckets: int,
@@ -70,6 +79,8 @@ def _value_buckets(vc: DataFrame, group_cols: list[str], value_col: str, n_bucke
     """Assign each distinct value a bucket by approximate per-group quantiles.
     Equal values always share a bucket, so ties never straddle buckets.
     The per-group bounds are broadcast only when ``n_groups`` is small."""
+    if n_buckets <= 1:
+        return vc.withColumn("_bk", F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = vc.groupBy(*group_cols).agg(
         F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_bounds"))
@@ -86,12 +97,12 @@ def _value_buckets(vc: DataFrame, group_cols: list[str], value_col: str, n_bucke
 
 
 def average_ranks(df: DataFrame, group_cols: list[str], value_col: str, out_col: str,
-                  n_buckets: int = VALUE_BUCKETS) -> DataFrame:
+                  n_buckets: int | None = None) -> DataFrame:
     """Add the average rank (1-based, ties get the mean rank) of ``value_col``
     within each group.  Rows with a null value get a null rank."""
     vc = cut_lineage(df.where(F.col(value_col).isNotNull())
                      .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n")))
-    n_groups = _group_count(vc, group_cols)
+    n_groups, n_buckets = _group_shape(vc, group_cols, n_buckets)
     vcb = _value_buckets(vc, group_cols, value_col, n_buckets, n_groups)
     in_bucket = Window.partitionBy(*group_cols, "_bk").orderBy(value_col)
     vcb = vcb.withColumn("_before", F.coalesce(
@@ -107,7 +118,7 @@ def average_ranks(df: DataFrame, group_cols: list[str], value_col: str, out_col:
 
 
 def benjamini_hochberg(df: DataFrame, p_col: str, out_col: str = "p_adj",
-                       n_buckets: int = VALUE_BUCKETS, group_cols: list[str] | None = None,
+                       n_buckets: int | None = None, group_cols: list[str] | None = None,
                        weight_col: str | None = None) -> DataFrame:
     """Add Benjamini-Hochberg adjusted p-values within each group (or over all
     rows): p_adj(i) = min over j >= i of min(1, p_j * m / j) with p sorted
@@ -119,7 +130,7 @@ def benjamini_hochberg(df: DataFrame, p_col: str, out_col: str = "p_adj",
     weight = F.col(weight_col) if weight_col else F.lit(1)
     vc = cut_lineage(df.where(F.col(p_col).isNotNull()).groupBy(*g, p_col)
                      .agg(F.sum(weight).alias("_n")))
-    n_groups = _group_count(vc, g)
+    n_groups, n_buckets = _group_shape(vc, g, n_buckets)
     vcb = _value_buckets(vc, g, p_col, n_buckets, n_groups)
     in_bucket = Window.partitionBy(*g, "_bk").orderBy(p_col)
     vcb = vcb.withColumn("_upto", F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
@@ -131,38 +142,38 @@ def benjamini_hochberg(df: DataFrame, p_col: str, out_col: str = "p_adj",
                .withColumn("_m", F.sum("_tot").over(Window.partitionBy(*g))))
     q = (vcb.join(_maybe_broadcast(offsets, n_groups * n_buckets), [*g, "_bk"])
          .withColumn("_q", F.least(F.lit(1.0), F.col(p_col) * F.col("_m") / (F.col("_off") + F.col("_upto")))))
-    q = q.withColumn("_suffix", F.min("_q").over(in_bucket.rowsBetween(0, Window.unboundedFollowing)))
+    # Suffix minima as running minima in descending order: a frame that grows
+    # from the partition start is evaluated incrementally (linear), while a
+    # frame running to the partition end is re-evaluated for every row.
+    down = Window.partitionBy(*g, "_bk").orderBy(F.col(p_col).desc())
+    q = q.withColumn("_suffix", F.min("_q").over(down.rowsBetween(Window.unboundedPreceding, 0)))
     bucket_min = q.groupBy(*g, "_bk").agg(F.min("_q").alias("_bmin"))
     later = bucket_min.withColumn("_later", F.min("_bmin").over(
-        by_bucket.rowsBetween(1, Window.unboundedFollowing))).drop("_bmin")
+        Window.partitionBy(*g).orderBy(F.col("_bk").desc()).rowsBetween(Window.unboundedPreceding, -1))
+    ).drop("_bmin")
     adj = (q.join(_maybe_broadcast(later, n_groups * n_buckets), [*g, "_bk"])
            .select(*g, p_col, F.least("_suffix", F.coalesce("_later", F.lit(1.0))).alias(out_col)))
     return df.join(adj, [*g, p_col], "left")
 
 
 def value_positions(df: DataFrame, group_cols: list[str], value_col: str, id_col: str,
-                    n_buckets: int = VALUE_BUCKETS) -> DataFrame:
+                    n_buckets: int | None = None) -> DataFrame:
     """Add ``pos``, the 0-based position of each row in ascending value order
     within its group (ties by ``id_col``), and ``group_n``, the group's size.
     Rows with a null value are dropped."""
     rows = cut_lineage(df.where(F.col(value_col).isNotNull()))
-    n_groups = _group_count(rows, group_cols)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = rows.groupBy(*group_cols).agg(
-        F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_bounds"))
+    n_groups, n_buckets = _group_shape(rows, group_cols, n_buckets)
     keys = group_cols or ["_all"]
     if not group_cols:
         rows = rows.withColumn("_all", F.lit(1))
-        bounds = bounds.withColumn("_all", F.lit(1))
-    v = F.col(value_col)
-    keyed = rows.join(_maybe_broadcast(bounds, n_groups), keys).withColumn(
-        "_bk", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
+    keyed = _value_buckets(rows, keys, value_col, n_buckets, n_groups)
     in_bucket = Window.partitionBy(*keys, "_bk").orderBy(value_col, id_col)
     keyed = keyed.withColumn("_r", F.row_number().over(in_bucket) - 1)
     sizes = keyed.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = (sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(
         Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("group_n", F.sum("_cnt").over(Window.partitionBy(*keys))).drop("_cnt"))
-    out = keyed.join(_maybe_broadcast(offsets, n_groups * n_buckets), [*keys, "_bk"]).withColumn("pos", F.col("_off") + F.col("_r"))
+    out = (keyed.join(_maybe_broadcast(offsets, n_groups * n_buckets), [*keys, "_bk"])
+           .withColumn("pos", F.col("_off") + F.col("_r")))
     out = out.drop("_bk", "_r", "_off")
     return out.drop("_all") if not group_cols else out

@@ -221,8 +221,10 @@ def residualized_divergence(say: DataFrame, do: DataFrame, covariates: DataFrame
     of the two residuals and their correlation over the company's last
     ``window`` weeks that have both (null below ``min_rows`` such weeks)."""
     xs = [c for c in covariates.columns if c not in ("cik", "week_start")]
-    s_rows = say.select("cik", "week_start", "say_z").join(covariates, ["cik", "week_start"])
-    d_rows = company_do(do).select("cik", "week_start", "do_z").join(covariates, ["cik", "week_start"])
+    # Each regression reads its rows twice (moments, then residuals).
+    covariates = cut_lineage(covariates)
+    s_rows = cut_lineage(say.select("cik", "week_start", "say_z").join(covariates, ["cik", "week_start"]))
+    d_rows = cut_lineage(company_do(do).select("cik", "week_start", "do_z").join(covariates, ["cik", "week_start"]))
     s_res, s_beta = within_ols(s_rows, "cik", "say_z", xs)
     d_res, d_beta = within_ols(d_rows, "cik", "do_z", xs)
     j = (s_res.select("cik", "week_start", "say_z", F.col("_resid").alias("say_resid"))
@@ -262,7 +264,8 @@ def bootstrap_stability(div: DataFrame, q: float = 0.05, replicates: int = 200,
     company-universe bootstrap resamples, among those that draw its company,
     in which it stays significant (BH at ``q`` over the resampled test set,
     each drawn copy of a company counting as its own tests)."""
-    full = fdr_bh(div, q).join(div.select("cik", "week_start", "divergence"), ["cik", "week_start"])
+    div = cut_lineage(div.select("cik", "week_start", "divergence"))
+    full = fdr_bh(div, q).join(div, ["cik", "week_start"])
     tests = cut_lineage(full.select("cik", "week_start", "p"))
     draws = universe_draws(tests, "cik", replicates, seed)
     per_rep = tests.join(draws, "cik")
