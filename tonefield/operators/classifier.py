@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tonefield.functions.scalar import LABELS, clamp, is_clamped, score_label
 from tonefield.functions.text import TOKEN_PATTERN
+from tonefield.session import cut_lineage
 from tonefield.operators.features import doc_terms, term_stats, top_terms
 from tonefield.sources.tables import path_exists
 
@@ -46,6 +47,9 @@ def _feature_stages(vocab: list[str], scale: list[float]) -> list:
 def train(train_docs: DataFrame, model_dir: str, vocab_size: int = 10_000, max_iter: int = 1000,
           c: float = 1.0) -> PipelineModel:
     """Fit and save the classifier on ``(doc_id, text_clean, true_label)`` rows."""
+    # Vocabulary, document count, class weights and the fit all read the
+    # training rows; materialise them once.
+    train_docs = cut_lineage(train_docs.select("doc_id", "text_clean", "true_label"))
     dt = doc_terms(train_docs)
     vocab_rows = top_terms(term_stats(dt), vocab_size).orderBy("rank").collect()
     n_docs = train_docs.count()

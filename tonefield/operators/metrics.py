@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonefield.functions.scalar import LABELS
+from tonefield.session import cut_lineage
 
 
 def label_grid(spark: SparkSession, methods: list[str], labels=LABELS) -> DataFrame:
@@ -35,8 +36,11 @@ def _safe_div(a, b):
 
 def classification_report(confusion: DataFrame) -> DataFrame:
     """Per method and class: precision, recall, F1 and support, with accuracy,
-    macro and support-weighted rows.  Any 0/0 gives 0."""
-    c = confusion
+    macro and support-weighted rows.  Any 0/0 gives 0.
+
+    The report reads the confusion cells five times; they are materialised
+    once (a few rows per method) so the scoring plan behind them runs once."""
+    c = cut_lineage(confusion)
     diag = c.where(F.col("true_label") == F.col("pred_label")).select(
         "method", F.col("true_label").alias("class"), F.col("n").alias("tp"))
     support = c.groupBy("method", F.col("true_label").alias("class")).agg(F.sum("n").alias("support"))
