@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonefield.operators import quality
 from tonefield.operators import quotes as q
-from tonefield.session import cut_lineage, new_output_dir
+from tonefield.session import new_output_dir
 from tonefield.sources.tables import materialize, read_raw, write_table
 
 
@@ -27,14 +27,15 @@ def quote_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quote_quality_report(read_raw(spark, root, "quotes"))
 
 
-def merge_quotes(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the price table stored at ``table_dir`` in place:
-    the merged rows are checkpointed, then written over the stored table.
-    Applying the same batch again leaves the table unchanged."""
+def merge_quotes(spark: SparkSession, table_dir: str, batch: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Merge ``batch`` into the price table stored at ``table_dir`` and write
+    the merged table as a new version to ``out_dir`` (a fresh folder by
+    default).  The stored table is only read, so a failed merge never loses
+    it; merging the same batch into the result again gives the same rows."""
+    out_dir = out_dir or new_output_dir(spark, "quotes_merged")
     stored = spark.read.parquet(table_dir).select(*q.QUOTE_COLUMNS)
-    merged = cut_lineage(q.upsert_quotes(stored, batch))
-    write_table(merged, table_dir)
-    return spark.read.parquet(table_dir).select(*q.QUOTE_COLUMNS)
+    write_table(q.upsert_quotes(stored, batch), out_dir)
+    return spark.read.parquet(out_dir).select(*q.QUOTE_COLUMNS)
 
 
 def quote_upsert(spark: SparkSession, root: str, cutoff: str = "2023-01-01", table_dir: str | None = None) -> DataFrame:

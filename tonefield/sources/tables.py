@@ -41,12 +41,15 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    """Write a CSV table; fails when ``path`` already exists (nothing is replaced)."""
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table; fails when ``path`` already exists, so a job
+    never deletes a table it did not make in the same run."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
