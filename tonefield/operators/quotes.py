@@ -10,12 +10,12 @@ from tonefield.functions.scalar import week_start
 QUOTE_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume", "as_of"]
 
 
-def latest_revision(quotes: DataFrame) -> DataFrame:
+def latest_revision(quotes: DataFrame, value_cols: list[str] | None = None) -> DataFrame:
     """The row with the latest as_of per (ticker, trade_date), as one grouped
-    aggregate (map-side partial aggregation, so a hot ticker does not skew)."""
-    latest = quotes.groupBy("ticker", "trade_date").agg(
-        F.max_by(F.struct(*[c for c in QUOTE_COLUMNS if c not in ("ticker", "trade_date")]),
-                 "as_of").alias("r"))
+    aggregate (map-side partial aggregation, so a hot ticker does not skew).
+    Only ``value_cols`` (default: all) are carried, so the scan reads no more."""
+    value_cols = value_cols or [c for c in QUOTE_COLUMNS if c not in ("ticker", "trade_date")]
+    latest = quotes.groupBy("ticker", "trade_date").agg(F.max_by(F.struct(*value_cols), "as_of").alias("r"))
     return latest.select("ticker", "trade_date", "r.*")
 
 
@@ -29,6 +29,12 @@ def ingest_quotes(raw: DataFrame) -> DataFrame:
     return valid_close(latest_revision(raw)).select(*QUOTE_COLUMNS)
 
 
+def daily_closes(raw: DataFrame) -> DataFrame:
+    """(ticker, trade_date, close): the close of the latest revision per ticker
+    and day, kept only when valid (the same rows as ``ingest_quotes``)."""
+    return valid_close(latest_revision(raw, ["close"]))
+
+
 def upsert_quotes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch into a stored price table: per (ticker, trade_date) a
     valid batch row replaces the stored one when its as_of is later or

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonefield.operators.headlines import kept_headlines
 from tonefield.operators.lexicon import prepare_lexicon
-from tonefield.operators.quotes import ingest_quotes
+from tonefield.operators.quotes import daily_closes
 from tonefield.operators.scoring import default_scorers, score_documents
 from tonefield.sources.tables import read_raw
 
@@ -22,7 +22,9 @@ def lexicon(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prices(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_quotes(read_raw(spark, root, "quotes"))
+    """(ticker, trade_date, close) of the clean price table; the scan reads
+    only the columns the returns need."""
+    return daily_closes(read_raw(spark, root, "quotes"))
 
 
 def scored_headlines(spark: SparkSession, root: str) -> DataFrame:
