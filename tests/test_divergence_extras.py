@@ -106,3 +106,51 @@ def test_filing_embeddings_weighted_mean_and_drift(spark):
     assert got[2] == pytest.approx([2.0, 2.0])
     # Filing 3 has only zero-weight sections.
     assert 3 not in got
+
+
+def test_residualized_divergence_matches_pandas(spark):
+    rnd = random.Random(12)
+    start = dt.date(2024, 1, 2)
+    weeks = [start + dt.timedelta(days=7 * w) for w in range(20)]
+    say_rows, do_rows, cov_rows = [], [], []
+    for c in (1, 2, 3):
+        for i, w in enumerate(weeks):
+            x1, x2 = rnd.gauss(0, 1), rnd.gauss(0, 1)
+            cov_rows.append((c, w, x1, x2))
+            if i % 7 != 3:  # some weeks without news
+                say_rows.append((c, w, 0.5 * x1 + rnd.gauss(0, 1)))
+            for insider in (10 * c, 10 * c + 1):
+                if rnd.random() < 0.8:
+                    do_rows.append((insider, w, c, rnd.gauss(0, 1000) - 300 * x2, 1))
+    say = spark.createDataFrame(say_rows, "cik long, week_start date, say_z double")
+    do = spark.createDataFrame(do_rows, "insider_id long, week_start date, cik long, raw double, n_trades long")
+    cov = spark.createDataFrame(cov_rows, "cik long, week_start date, x1 double, x2 double")
+    got = saydo.residualized_divergence(say, do, cov, window=12, min_rows=4).toPandas()
+
+    covs = pd.DataFrame(cov_rows, columns=["cik", "week_start", "x1", "x2"])
+    comp = (pd.DataFrame(do_rows, columns=["insider_id", "week_start", "cik", "raw", "n"])
+            .groupby(["cik", "week_start"], as_index=False).raw.sum())
+    comp["do_z"] = comp.groupby("cik").raw.transform(lambda v: (v - v.mean()) / v.std(ddof=1))
+
+    def residuals(frame, y):
+        f = frame.merge(covs, on=["cik", "week_start"]).sort_values(["cik", "week_start"]).reset_index(drop=True)
+        x = np.column_stack([f[["x1", "x2"]].to_numpy(), pd.get_dummies(f.cik, dtype=float).to_numpy()])
+        coef, *_ = np.linalg.lstsq(x, f[y].to_numpy(), rcond=None)
+        f[y + "_resid"] = f[y].to_numpy() - x @ coef
+        return f[["cik", "week_start", y + "_resid"]]
+
+    s = residuals(pd.DataFrame(say_rows, columns=["cik", "week_start", "say_z"]), "say_z")
+    d = residuals(comp[["cik", "week_start", "do_z"]], "do_z")
+    exp = s.merge(d, on=["cik", "week_start"]).sort_values(["cik", "week_start"]).reset_index(drop=True)
+    exp["product"] = exp.say_z_resid * exp.do_z_resid
+    exp["corr"] = (exp.groupby("cik")[["say_z_resid", "do_z_resid"]]
+                   .apply(lambda g: g.say_z_resid.rolling(12, min_periods=4).corr(g.do_z_resid))
+                   .reset_index(level=0, drop=True))
+    got = got.sort_values(["cik", "week_start"]).reset_index(drop=True)
+    assert len(got) == len(exp)
+    assert got.say_resid.to_numpy() == pytest.approx(exp.say_z_resid.to_numpy(), abs=1e-9)
+    assert got.do_resid.to_numpy() == pytest.approx(exp.do_z_resid.to_numpy(), abs=1e-9)
+    assert got.resid_product.to_numpy() == pytest.approx(exp["product"].to_numpy(), abs=1e-9)
+    both = exp["corr"].notna().to_numpy()
+    assert (got.rolling_corr.notna().to_numpy() == both).all()
+    assert got.rolling_corr.to_numpy()[both] == pytest.approx(exp["corr"].to_numpy()[both], abs=1e-9)
