@@ -70,3 +70,14 @@ def test_embedding_drift_one_row_per_pair(inputs):
     assert [(r.filing_id, r.prior_filing_id) for r in rows] == [(20, 10)]
     # The management discussion is unchanged but the legal section differs.
     assert 0.0 < rows[0].embedding_drift <= 2.0
+
+
+def test_embedding_drift_zero_for_identical_filings(spark):
+    body = "demand for our products rose while supply costs eased across all regions"
+    rows = [_filing(1, 10, 2020, "mdna", body, dt.datetime(2021, 2, 1)),
+            _filing(2, 20, 2021, "mdna", body, dt.datetime(2022, 2, 1)),
+            _filing(3, 10, 2020, "legal", "no claims were pending", dt.datetime(2021, 2, 1)),
+            _filing(4, 20, 2021, "legal", "no claims were pending", dt.datetime(2022, 2, 1))]
+    d = drift.DriftInputs(spark.createDataFrame(rows, schemas.FILING_SECTIONS))
+    (row,) = drift.embedding_drift(d, vector_size=8, min_count=1, seed=3).collect()
+    assert row.embedding_drift == pytest.approx(0.0, abs=1e-9)
