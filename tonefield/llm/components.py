@@ -17,9 +17,11 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     each pass, and the work ends when only stars are left.  Self-links and nulls
     are ignored.
     """
-    links = _distinct(links.select("a", "b"))
+    # Each step reads its input several times, so it is stored in between.
+    links = scratch.store(_distinct(links.select("a", "b")), "links")
     while True:
-        links = scratch.store(_point_smaller(_point_larger(links)), "links")
+        links = scratch.store(_point_larger(links), "links")
+        links = scratch.store(_point_smaller(links), "links")
         if _only_stars(links):
             return links
 

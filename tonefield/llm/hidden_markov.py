@@ -33,9 +33,9 @@ ENDING_BYTES = 3
 CLASSES = 1 + OWN_CLASSES + ENDING_CLASSES  # class 0 is the end mark
 # Training visits disjoint parts of the training documents, one update after each.
 TRAINING_PARTS = 8
-BLOCK_BYTES = 24 << 20  # text that shares one word list
+BLOCK_BYTES = 14 << 20  # text that shares one word list
 PIECE = 1024  # tokens of a longer text that are trained on as one sequence
-GROUP_TOKENS = 400_000  # tokens whose state probabilities are held at once
+GROUP_TOKENS = 120_000  # tokens whose state probabilities are held at once
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -7,10 +7,10 @@ registers of a band become candidates, candidates are screened by the
 similarity the registers estimate, and links are confirmed on the full sets.
 
 A group of n mutually similar documents is never expanded into its n^2 pairs.
-Documents with equal sets are merged first.  Then each band bucket links its
-members to a pivot for a few passes, which joins nearly all of a group.  Only
-members still outside their bucket's main component are compared with the rest
-of the bucket, in blocks of bounded size.
+Documents with equal sets are merged first.  Then each document is linked to the most
+similar of its buckets' pivots, which joins nearly all of a group.  Only members
+still outside their bucket's main component are compared with the rest of the
+bucket, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ from tonefield.llm.texts import GOLDEN, WordHashes, mix, shingle_set, utf8
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-PIVOT_PASSES = 2
 # The estimate's standard deviation at similarity 0.8 is 0.03; candidates this
 # far below the threshold are still confirmed.
-ESTIMATE_MARGIN = 0.12
-BLOCK = 1000
+ESTIMATE_MARGIN = 0.1
+# Members of a bucket are compared in blocks of about so many shingles.
+BLOCK_SHINGLES = 400_000
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -72,7 +72,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 def _links(texts: DataFrame, nodes: DataFrame, members: DataFrame, shingle_words: int, percent: int,
            scratch: Scratch) -> DataFrame:
     """Confirmed links ``(a, b)`` that connect every pair of similar nodes."""
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     shared = scratch.store(banded.join(crowded, "bucket"), "shared-buckets")
     registers = scratch.store(nodes.select("node", "n_shingles", "registers").join(
@@ -85,51 +85,51 @@ def _links(texts: DataFrame, nodes: DataFrame, members: DataFrame, shingle_words
     links = members.where("doc_id <> node").join(
         members.where("doc_id = node").select("doc_id").distinct(), "doc_id", "left_semi").select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    placed = shared.withColumn("component", F.col("node"))
-    for turn in range(PIVOT_PASSES):
-        main = _main_components(placed)
-        order = F.xxhash64("node", F.lit(turn))
-        pivots = (placed.join(main, "bucket").where("component = main")
-                  .groupBy("bucket", "main").agg(F.min_by("node", order).alias("pivot")))
-        pairs = (placed.join(pivots, "bucket").where("component <> main")
-                 .select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-        best = (_estimated(pairs, registers, percent)
-                .groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")))
-        links = connected_components(links.unionByName(_confirmed(best, sets, percent)), scratch)
-        placed = _placed(shared, links, scratch)
-    rest = _leftover_pairs(placed, registers, percent)
-    return links.unionByName(_confirmed(rest, sets, percent))
+    main = _main_components(shared.withColumn("component", F.col("node"))).withColumnRenamed("main", "pivot")
+    pairs = (shared.join(main, "bucket").where("node <> pivot")
+             .select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
+    best = (_estimated(pairs, registers, percent)
+            .groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")))
+    links = connected_components(links.unionByName(_confirmed(best, sets, percent)), scratch)
+    placed = _placed(shared, links, scratch)
+    return links.unionByName(_leftover_links(placed, sets, percent))
 
 
 def _placed(shared: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """Bucket members with their present component, where a bucket has several."""
     placed = shared.join(components.withColumnRenamed("a", "node"), "node", "left").select(
-        "bucket", "node", F.coalesce("b", "node").alias("component"))
+        "bucket", "node", "n_shingles", F.coalesce("b", "node").alias("component"))
     split = (placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo <> hi").select("bucket"))
     return scratch.store(placed.join(split, "bucket", "left_semi"), "placed")
 
 
 def _main_components(placed: DataFrame) -> DataFrame:
-    """The component with most members of each bucket, and the bucket's size."""
-    return (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    """The component with most members of each bucket, and the bucket's shingles."""
+    return (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
             .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                   F.sum("n").alias("size")))
+                                   F.sum("shingles").alias("volume")))
 
 
-def _leftover_pairs(placed: DataFrame, registers: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs between members outside the main component of a bucket
-    and all its members of other components.  Members meet in blocks, so a task
-    never holds more than two blocks of one bucket."""
+def _leftover_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members outside the main component of a bucket and all its members
+    of other components, by their full sets.  Members meet in blocks, so a task never
+    holds more than two blocks of one bucket."""
     sized = (placed.join(_main_components(placed), "bucket")
-             .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
-             .join(registers, "node"))
-    entry = F.collect_list(F.struct("node", "component", "n_shingles", "registers"))
-    everyone = sized.groupBy("bucket", "main", "block").agg(entry.alias("everyone"))
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("volume") / BLOCK_SHINGLES)))
+             .join(sets, "node"))
+    entry = F.collect_list(F.struct("node", "component", "shingles"))
+    everyone = sized.groupBy("bucket", "block").agg(entry.alias("everyone"))
     outside = (sized.where("component <> main").groupBy("bucket", F.col("block").alias("outside_block"))
                .agg(entry.alias("outside")))
-    blocks = everyone.join(outside, "bucket").select("bucket", "main", "everyone", "outside")
-    return blocks.mapInArrow(_block_pairer(percent), "a long, b long")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for everyone, outside in zip(batch["everyone"], batch["outside"]):
+                a, b = _block_links(outside.values, everyone.values, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return everyone.join(outside, "bucket").select("everyone", "outside").mapInArrow(compare, "a long, b long")
 
 
 def _estimated(pairs: DataFrame, registers: DataFrame, percent: int) -> DataFrame:
@@ -262,33 +262,23 @@ def _set_maker(shingle_words: int):
     return sets
 
 
-def _block_pairer(percent: int):
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, main, everyone, outside in zip(*(batch[c] for c in ("bucket", "main", "everyone", "outside"))):
-                a, b = _block_pairs(outside.values, everyone.values, bucket.as_py(), main.as_py(), percent)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-    return pairs
-
-
-def _block_pairs(outside: pa.StructArray, everyone: pa.StructArray, bucket: int, main: int, percent: int):
-    """Pairs of two blocks of a bucket that may be similar.  A pair that meets in
-    several buckets comes from its first common band alone."""
-    node, component, size = (everyone.field(c).to_numpy() for c in ("node", "component", "n_shingles"))
-    registers = _matrix(everyone.field("registers"))
+def _block_links(outside: pa.StructArray, everyone: pa.StructArray, percent: int) -> tuple[list[int], list[int]]:
+    """Similar pairs of two blocks of a bucket, one for each member and other component."""
+    shingles = [np.frombuffer(x, np.uint64) for block in (everyone, outside) for x in block.field("shingles").to_pylist()]
+    sizes = np.array([len(x) for x in shingles])
+    distinct, place = np.unique(np.concatenate(shingles), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    n = len(everyone)
+    node, component = everyone.field("node").to_numpy(), everyone.field("component").to_numpy()
+    own, within = np.zeros(len(distinct), np.int32), place[:starts[n]]
     found_a, found_b = [], []
-    for one, own, n, line in zip(*(outside.field(c).to_numpy(False) for c in ("node", "component", "n_shingles")),
-                                 _matrix(outside.field("registers"))):
-        other = (component != own) & ((component == main) | (node > one))
-        other &= np.minimum(size, n) * 100 >= np.maximum(size, n) * percent
-        at = np.flatnonzero(other)
-        if len(at):
-            band = np.flatnonzero(band_keys(line) == bucket)[0]
-            common = (registers[at] == line).reshape(-1, BANDS, ROWS).all(axis=2)
-            at = at[common.argmax(axis=1) == band]
-            value = similarity_estimates(registers[at], line[None, :], size[at], np.full(len(at), n))
-            at = at[value >= percent / 100 - ESTIMATE_MARGIN]
-            found_a.append(np.full(len(at), one))
-            found_b.append(node[at])
-    empty = np.empty(0, np.int64)
-    return np.concatenate([empty, *found_a]), np.concatenate([empty, *found_b])
+    for i, (one, home) in enumerate(zip(outside.field("node").to_pylist(), outside.field("component").to_pylist()), n):
+        mine = place[starts[i]:starts[i + 1]]
+        own[mine] = 1
+        common = np.add.reduceat(own[within], starts[:n])
+        own[mine] = 0
+        similar_to = (100 * common >= percent * (sizes[:n] + sizes[i] - common)) & (component != home)
+        _, first = np.unique(component[similar_to], return_index=True)
+        found_b += node[similar_to][first].tolist()
+        found_a += [one] * len(first)
+    return found_a, found_b

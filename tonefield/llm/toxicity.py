@@ -78,9 +78,10 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     contexts = scratch.store(
         sample.mapInArrow(_word_contexts, "word binary, before long, toxic int").distinct()
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")), "contexts")
-    common = _most_used(contexts, "ordinary", BASE_BYTES)
-    toxic = _most_used(contexts.where((F.col("toxic") >= MIN_CONTEXTS)
-                                      & (F.col("toxic") * ratio >= TOXIC_FACTOR * (F.col("ordinary") + 1))), "toxic", OWN_BYTES)
+    of_toxic = ((F.col("toxic") >= MIN_CONTEXTS)
+                & (F.col("toxic") * ratio >= TOXIC_FACTOR * (F.col("ordinary") + 1)))
+    common = _most_used(contexts.where((F.col("ordinary") > 0) & ~of_toxic), "ordinary", BASE_BYTES)
+    toxic = _most_used(contexts.where(of_toxic), "toxic", OWN_BYTES)
     ordinary = _most_used(contexts.where((F.col("ordinary") >= MIN_CONTEXTS)
                                          & (F.col("ordinary") >= ORDINARY_FACTOR * ratio * (F.col("toxic") + 1))),
                           "ordinary", OWN_BYTES)
