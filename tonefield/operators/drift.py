@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tonefield.functions.text import VOWEL_RUN_PATTERN, WORD_PATTERN, sentences, strip_unicode, tokens
 from tonefield.operators import filings as fl
 from tonefield.operators.joins import broadcast_if_small
-from tonefield.operators.lexicon import category_count_column, compile_lexicon
+from tonefield.operators.lexicon import category_counts, category_terms
 from tonefield.operators.ordering import seeded_hash
 from tonefield.session import cut_lineage
 
@@ -179,19 +179,11 @@ def _pair_delta(per_filing: DataFrame, pairs: DataFrame, cols: list[str]) -> Dat
 def category_deltas(d: DriftInputs, prepared_lexicon: DataFrame) -> DataFrame:
     """Per filing with a prior comparable and category: share, delta vs prior,
     L2 norm of the deltas and the weak-minus-strong modal shift."""
-    lex = compile_lexicon(prepared_lexicon.where(F.col("kind") == "category"))
-    if lex is None:
-        raise ValueError("category dictionary too large for a per-section projection")
-    cats = sorted(lex.categories)
-    tok = F.col("tokens")
-    per_section = d.tokens.select("filing_id", F.size(tok).alias("n"),
-                                  *[category_count_column(tok, lex.categories[c]).alias(f"c_{i}")
-                                    for i, c in enumerate(cats)])
-    per_filing = per_section.groupBy("filing_id").agg(
-        F.sum("n").alias("n"), *[F.sum(f"c_{i}").alias(f"c_{i}") for i in range(len(cats))])
-    shares = per_filing.select("filing_id", *[
-        F.when(F.col("n") > 0, F.col(f"c_{i}") / F.col("n")).otherwise(F.lit(0.0)).alias(f"sh_{i}")
-        for i in range(len(cats))])
+    terms = category_terms(prepared_lexicon)
+    cats = sorted(row["category"] for row in terms.select("category").distinct().collect())
+    hits = [F.coalesce(F.try_element_at("hits", F.lit(c)), F.lit(0)) for c in cats]
+    shares = category_counts(d.tokens, terms, ["filing_id"]).select("filing_id", *[
+        F.when(F.col("n") > 0, hit / F.col("n")).otherwise(F.lit(0.0)).alias(f"sh_{i}") for i, hit in enumerate(hits)])
     joined = _pair_delta(shares, d.pairs, [f"sh_{i}" for i in range(len(cats))])
     deltas = {c: F.col(f"sh_{i}") - F.col(f"prior_sh_{i}") for i, c in enumerate(cats)}
     l2 = F.sqrt(sum((dlt * dlt for dlt in deltas.values()), F.lit(0.0)))
@@ -224,19 +216,16 @@ def readability_change(d: DriftInputs) -> DataFrame:
 
 
 def forward_looking_drift(d: DriftInputs, prepared_lexicon: DataFrame, category: str = "forward_looking") -> DataFrame:
-    lex = compile_lexicon(prepared_lexicon.where(F.col("kind") == "category"))
-    terms = sorted(lex.categories.get(category, set())) if lex else []
-    texts = fl.filing_texts(d.kept)
-    flags = F.create_map(*[x for t in terms for x in (F.lit(t), F.lit(True))]) if terms else None
-    sents = sentences(F.col("text"))
-
-    def is_forward(s: Column) -> Column:
-        if flags is None:
-            return F.lit(False)
-        return F.exists(tokens(s), lambda t: F.try_element_at(flags, t).isNotNull())
-
-    per = texts.select("filing_id", F.size(sents).cast("long").alias("n_sentences"),
-                       F.size(F.filter(sents, is_forward)).alias("_fwd"))
+    """Share of sentences that hold a term of ``category``, and its change between filings.
+
+    The terms are joined to the sentences' tokens, so a lexicon may have any size."""
+    terms = category_terms(prepared_lexicon).where(F.col("category") == category).select("term")
+    texts = fl.filing_texts(d.kept).select("filing_id", sentences(F.col("text")).alias("sents"))
+    forward = (texts.select("filing_id", F.posexplode("sents").alias("pos", "s"))
+               .select("filing_id", "pos", F.explode(tokens(F.col("s"))).alias("term"))
+               .join(terms, "term").groupBy("filing_id").agg(F.count_distinct("pos").alias("_hits")))
+    per = texts.join(forward, "filing_id", "left").select(
+        "filing_id", F.size("sents").cast("long").alias("n_sentences"), F.coalesce("_hits", F.lit(0)).alias("_fwd"))
     per = per.withColumn("fwd_share", F.when(F.col("n_sentences") > 0, F.col("_fwd") / F.col("n_sentences")))
     joined = _pair_delta(per.select("filing_id", "n_sentences", "fwd_share"), d.pairs, ["fwd_share"])
     return joined.select("filing_id", "n_sentences", "fwd_share",

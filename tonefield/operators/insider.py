@@ -31,8 +31,12 @@ def _lookup(mapping: dict[str, str], col: str, default: str | None = None):
 def annotate_trades(raw: DataFrame, late_days: int = 2) -> DataFrame:
     """One row per distinct trade_id with class, direction, value, late flag
     and a ``reject_reason`` (open-market rows without a usable price)."""
-    deduped = raw.dropDuplicates(["trade_id"])
-    out = (deduped
+    return annotate_distinct_trades(raw.dropDuplicates(["trade_id"]), late_days)
+
+
+def annotate_distinct_trades(raw: DataFrame, late_days: int = 2) -> DataFrame:
+    """``annotate_trades`` for rows that are distinct already, or made so later."""
+    out = (raw
            .withColumn("household", F.coalesce("household_id", "insider_id"))
            .withColumn("class", _lookup(TX_CLASSES, "tx_code"))
            .withColumn("direction", _lookup(TX_DIRECTIONS, "tx_code", "none"))

@@ -178,20 +178,31 @@ def score_with_dictionary(docs: DataFrame, prepared: DataFrame, tokens_col: str
     return scored.withColumn("dict_label", score_label(F.col("dict_score"), null_label="neutral"))
 
 
+def category_terms(prepared: DataFrame) -> DataFrame:
+    """Distinct ``(term, category)`` rows of the category dictionary."""
+    return (prepared.where((F.col("kind") == "category") & F.col("category").isNotNull())
+            .select("term", "category").distinct())
+
+
+def category_counts(docs: DataFrame, terms: DataFrame, key_cols: list[str], tokens_col: str = "tokens") -> DataFrame:
+    """Per key: number of tokens ``n`` and, by category, of tokens ``hits`` in it.
+
+    The terms are joined to the tokens, so a dictionary may have any size."""
+    sizes = docs.groupBy(*key_cols).agg(F.sum(F.greatest(F.size(tokens_col), F.lit(0))).alias("n"))
+    hits = (docs.select(*key_cols, F.explode(tokens_col).alias("term")).join(terms, "term")
+            .groupBy(*key_cols, "category").agg(F.count("*").alias("hits"))
+            .groupBy(*key_cols).agg(F.map_from_entries(F.collect_list(F.struct("category", "hits"))).alias("hits")))
+    return sizes.join(hits, key_cols, "left")
+
+
 def category_shares(docs: DataFrame, prepared: DataFrame, key_cols: list[str],
                     tokens_col: str = "tokens") -> DataFrame:
     """Per document and category: share of tokens in the category (0 when no tokens).
     One row per (key, category) for every category of the lexicon."""
-    lex = compile_lexicon(prepared.where(F.col("kind") == "category"))
-    if lex is None:
-        raise ValueError("category dictionary too large for a per-document projection")
-    cats = sorted(lex.categories)
-    tok = F.col(tokens_col)
-    n = F.size(tok)
-    items = [F.struct(F.lit(c).alias("category"),
-                      F.when(n > 0, category_count_column(tok, lex.categories[c]) / n)
-                      .otherwise(F.lit(0.0)).alias("share")) for c in cats]
-    if not items:
-        return docs.select(*key_cols, F.lit(None).cast("string").alias("category"),
-                           F.lit(None).cast("double").alias("share")).where(F.lit(False))
-    return docs.select(*key_cols, F.explode(F.array(*items)).alias("_c")).select(*key_cols, "_c.*")
+    terms = category_terms(prepared)
+    names = sorted(row["category"] for row in terms.select("category").distinct().collect())
+    listed = F.array(*map(F.lit, names)).cast("array<string>")
+    share = F.coalesce(F.try_element_at("hits", F.col("category")) / F.nullif("n", F.lit(0)), F.lit(0.0))
+    return (category_counts(docs, terms, key_cols, tokens_col)
+            .select(*key_cols, "n", "hits", F.explode(listed).alias("category"))
+            .select(*key_cols, "category", share.alias("share")))

@@ -110,9 +110,12 @@ def disagreement_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return metrics.disagreement_breakdown(wide)
 
 
-def weekly_sentiment_panel(spark: SparkSession, root: str) -> DataFrame:
+def weekly_sentiment_panel(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly scores and returns by ticker, written to ``out_dir`` (a new folder by default)."""
+    out_dir = out_dir or new_output_dir(spark, "weekly_sentiment")
     dated = temporal.dated_scores(inputs.scored_headlines(spark, root))
-    return temporal.weekly_sentiment_panel(dated, inputs.prices(spark, root))
+    write_table(temporal.weekly_sentiment_panel(dated, inputs.prices(spark, root)), out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def sentiment_return_correlation(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tonefield.operators.quotes import rolling_returns as weekly_rolling_returns
 from tonefield.operators.temporal import dated_scores
 from tonefield.plans import inputs
 from tonefield.session import new_output_dir
-from tonefield.sources.tables import path_exists, read_raw, write_table
+from tonefield.sources.tables import has_data, read_raw, write_table
 
 
 def clean_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def append_trades(spark: SparkSession, table_dir: str, new_raw: DataFrame) -> in
     already stored; returns the number of rows appended.  Each run writes
     one new part folder, so a rerun of the same reports appends nothing."""
     fresh = ins.ingest_trades(new_raw)
-    if path_exists(spark, table_dir):
+    if has_data(spark, table_dir):
         stored_ids = spark.read.parquet(table_dir).select("trade_id")
         fresh = fresh.join(stored_ids, "trade_id", "left_anti")
     fresh = fresh.cache()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonefield.functions.scalar import utc_midnight
 from tonefield.operators import quality
 from tonefield.operators import quotes as q
 from tonefield.session import new_output_dir
@@ -43,6 +44,6 @@ def quote_upsert(spark: SparkSession, root: str, cutoff: str = "2023-01-01", tab
     merge every later row into it as one batch."""
     table_dir = table_dir or new_output_dir(spark, "quotes_upsert")
     raw = read_raw(spark, root, "quotes")
-    early = F.col("as_of") < F.to_timestamp(F.lit(cutoff + " 00:00:00"))
+    early = F.col("as_of") < utc_midnight(F.lit(cutoff).cast("date"))
     write_table(q.ingest_quotes(raw.where(early)), table_dir)
     return merge_quotes(spark, table_dir, raw.where(~early | F.col("as_of").isNull()))

@@ -65,6 +65,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when Parquet files lie below ``path``, with or without a marker of completion."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return False
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def materialize(spark: SparkSession, path: str, builder: Callable[[], DataFrame],
                 partition_by: list[str] | None = None) -> DataFrame:
     """Read-through cache: reuse the table at ``path`` when complete, else build,

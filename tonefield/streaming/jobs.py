@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tonefield.functions.scalar import utc_date, week_start
+from tonefield.functions.scalar import utc_date, utc_midnight, week_start
 from tonefield.operators import hmm
 from tonefield.operators.headlines import annotate_rows
-from tonefield.operators.insider import annotate_trades
+from tonefield.operators.insider import annotate_distinct_trades
 from tonefield.operators.scoring import default_scorers, score_documents
 from tonefield.sources import schemas
 from tonefield.streaming.changelog import ChangeLog
@@ -100,8 +100,8 @@ def cluster_alert_stream(spark: SparkSession, source_dir: str, paths: StreamPath
     trades and first/last trade dates of open-market trades, updated as late
     reports arrive; returns the weeks with at least ``min_insiders`` insiders."""
     raw = file_stream(spark, source_dir, schemas.INSIDER_TRADES, files_per_batch)
-    trades = (annotate_trades(raw).where(F.col("reject_reason").isNull() & (F.col("class") == "open_market"))
-              .withColumn("trade_ts", F.to_timestamp(F.col("trade_date")))
+    trades = (annotate_distinct_trades(raw).where(F.col("reject_reason").isNull() & (F.col("class") == "open_market"))
+              .withColumn("trade_ts", utc_midnight(F.col("trade_date")))
               .withWatermark("trade_ts", f"{max_late_days + 1} days")
               .dropDuplicatesWithinWatermark(["trade_id"]))
     weekly = (trades.groupBy("cik", "direction", F.window("trade_ts", WEEK, WEEK, TUESDAY_OFFSET).alias("w"))
