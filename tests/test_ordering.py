@@ -52,3 +52,16 @@ def test_value_positions(spark):
     out = ordering.value_positions(df, ["k"], "v", "id", n_buckets=5).toPandas().sort_values("pos")
     assert out.pos.tolist() == list(range(100))
     assert out.v.tolist() == sorted(out.v.tolist())
+
+
+def test_tiles_and_percent_ranks_equal_single_window_results(spark):
+    rnd = random.Random(8)
+    rows = [(i, g, None if i % 40 == 3 else float(rnd.randint(0, 25)))
+            for i, g in enumerate(["big"] * 203 + ["small"] * 3 + ["one"])]
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    kept = df.where("v is not null")
+    expected = kept.selectExpr("id", "ntile(5) over (partition by g order by v, id) tile",
+                               "percent_rank() over (partition by g order by v) share")
+    tiles = ordering.equal_tiles(df, ["g"], "v", "id", 5, "tile", n_buckets=7).select("id", "tile")
+    shares = ordering.lowest_percent_ranks(df, ["g"], "v", "id", "share", n_buckets=7).select("id", "share")
+    assert sorted(tiles.join(shares, "id").collect()) == sorted(expected.collect())

@@ -17,7 +17,7 @@ from tonefield.functions.text import VOWEL_RUN_PATTERN, WORD_PATTERN, sentences,
 from tonefield.operators import filings as fl
 from tonefield.operators.joins import broadcast_if_small
 from tonefield.operators.lexicon import category_counts, category_terms
-from tonefield.operators.ordering import seeded_hash
+from tonefield.operators.ordering import equal_tiles, seeded_hash
 from tonefield.session import cut_lineage
 
 PAIR_KEY = ["filing_id", "section"]
@@ -254,10 +254,9 @@ def boilerplate_excision(d: DriftInputs, min_companies: int = 5) -> DataFrame:
 def length_decile_baseline(weighted: DataFrame, read: DataFrame) -> DataFrame:
     rows = weighted.join(read.select("filing_id", "cik", "fiscal_year", "filed_at", "log_size"), "filing_id") \
         .where(F.col("drift_weighted").isNotNull() & F.col("log_size").isNotNull())
-    rows = rows.withColumn("length_decile", F.ntile(10).over(
-        Window.partitionBy("fiscal_year").orderBy("log_size", "filing_id")))
-    rows = rows.withColumn("decile_mean", F.avg("drift_weighted").over(
-        Window.partitionBy("fiscal_year", "length_decile")))
+    rows = equal_tiles(rows, ["fiscal_year"], "log_size", "filing_id", 10, "length_decile")
+    means = rows.groupBy("fiscal_year", "length_decile").agg(F.avg("drift_weighted").alias("decile_mean"))
+    rows = rows.join(means, ["fiscal_year", "length_decile"])
     prev = Window.partitionBy("cik").orderBy("filed_at", "filing_id").rowsBetween(-3, -1)
     rows = rows.withColumn("baseline", F.avg("drift_weighted").over(prev))
     return rows.select("filing_id", F.col("length_decile").cast("int"), "decile_mean",
@@ -265,10 +264,15 @@ def length_decile_baseline(weighted: DataFrame, read: DataFrame) -> DataFrame:
                        "baseline", (F.col("drift_weighted") - F.col("baseline")).alias("drift_vs_baseline"))
 
 
-def zscore(value: Column, group: list[str]) -> Column:
-    w = Window.partitionBy(*group)
-    sd = F.stddev_samp(value).over(w)
-    return F.when(sd.isNotNull() & (sd != 0), (value - F.avg(value).over(w)) / sd)
+def with_zscores(df: DataFrame, group_col: str, scores: dict[str, str]) -> DataFrame:
+    """Add the z-score of each value column (``scores``: new column -> value column) within
+    its group, by the sample deviation; null where that is null or 0."""
+    stats = df.groupBy(group_col).agg(
+        *[F.avg(v).alias(f"_mean_{z}") for z, v in scores.items()],
+        *[F.stddev_samp(v).alias(f"_sd_{z}") for z, v in scores.items()])
+    return df.join(stats, group_col).select(*df.columns, *[
+        F.when(F.col(f"_sd_{z}") != 0, (F.col(v) - F.col(f"_mean_{z}")) / F.col(f"_sd_{z}")).alias(z)
+        for z, v in scores.items()])
 
 
 def placebo_pairs(filings: DataFrame, seed: int = 7) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Per-entity EM fitting of the two-state model, prior sweeps and identifiability.
+"""Per-entity EM fitting of the two-state model and identifiability.
 
-The unit of parallelism is the entity (or the pair entity x prior cell):
+The unit of parallelism is the entity:
 ``groupBy(...).applyInPandas`` runs the numpy EM for one series per call.
-Everything around the fit (emission inputs, recovery metrics against the
-true states, cohort aggregation, threshold verdicts) is DataFrame work.
+Everything around the fit is DataFrame work.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonefield.operators.hmm import entropy_of, forward_backward, state_recovery_metrics
+from tonefield.operators.hmm import forward_backward
 
 SD_FLOOR = math.sqrt(0.05)
 NU_RIDGE = 1e-3
@@ -35,6 +34,13 @@ class EMSettings:
     fit_slope: bool = False
     beta_x: float = 0.5
     fixed_transition: tuple[float, float] | None = None
+    # The variance of a mean's prior in units of the state's own variance.
+    relative_prior: bool = False
+    do_rate: tuple[float, float] | None = None
+    # The first start is the initial model itself, without noise.
+    plain_start: bool = False
+    # Longest Newton step of the selling logits and of the slope.
+    max_step: float = math.inf
     seed: int = 20260426
 
 
@@ -62,17 +68,19 @@ def _m_step(d: dict, g: np.ndarray, xi: np.ndarray, p: dict, cfg: EMSettings) ->
     ws = g * (a_s == 1)[:, None]
     s0 = np.nan_to_num(s)
     for k in range(2):
-        prec = ws[:, k].sum() / p["sd"][k] ** 2
-        new["mu"][k] = ((ws[:, k] * s0).sum() / p["sd"][k] ** 2 + cfg.mu_prior[k] / cfg.v_prior) / (prec + 1 / cfg.v_prior)
+        unit = 1.0 if cfg.relative_prior else p["sd"][k] ** 2
+        prec = ws[:, k].sum() / unit
+        new["mu"][k] = ((ws[:, k] * s0).sum() / unit + cfg.mu_prior[k] / cfg.v_prior) / (prec + 1 / cfg.v_prior)
         tot = ws[:, k].sum()
         var = (ws[:, k] * (s0 - new["mu"][k]) ** 2).sum() / tot if tot > 0 else p["sd"][k] ** 2
         new["sd"][k] = max(math.sqrt(max(var, 0.0)), SD_FLOOR)
-        new["pdo"][k] = (g[:, k] @ (a_d == 1) + 1.0) / (g[:, k].sum() + 2.0)
+        if cfg.do_rate is None:
+            new["pdo"][k] = (g[:, k] @ (a_d == 1) + 1.0) / (g[:, k].sum() + 2.0)
         wd = g[:, k] * (a_d == 1)
         q = _sigmoid(p["nu"][k] + p["beta"] * x)
         grad = (wd * (sell - q)).sum() - NU_RIDGE * p["nu"][k]
         hess = (wd * q * (1 - q)).sum() + NU_RIDGE
-        new["nu"][k] = p["nu"][k] + grad / hess
+        new["nu"][k] = p["nu"][k] + min(max(grad / hess, -cfg.max_step), cfg.max_step)
         new["xi"][k] = ((wd * o).sum() + 1.0) / (wd.sum() + 2.0)
     if cfg.fit_slope:
         grad, hess = 0.0, 1e-3
@@ -81,7 +89,7 @@ def _m_step(d: dict, g: np.ndarray, xi: np.ndarray, p: dict, cfg: EMSettings) ->
             q = _sigmoid(new["nu"][k] + p["beta"] * x)
             grad += (wd * (sell - q) * x).sum()
             hess += (wd * q * (1 - q) * x * x).sum()
-        new["beta"] = p["beta"] + grad / hess
+        new["beta"] = p["beta"] + min(max(grad / hess, -cfg.max_step), cfg.max_step)
     if cfg.fixed_transition is None and len(xi):
         counts = xi.sum(axis=0)
         prior = np.array([[cfg.alpha_a[0], cfg.alpha_a[1]], [cfg.alpha_a[1], cfg.alpha_a[0]]])
@@ -95,8 +103,10 @@ def _m_step(d: dict, g: np.ndarray, xi: np.ndarray, p: dict, cfg: EMSettings) ->
 def _initial(d: dict, cfg: EMSettings, start: int, rng: np.random.Generator) -> tuple[dict, np.ndarray | None]:
     p01, p10 = cfg.fixed_transition or (0.05, 0.2)
     base = {"pi": [0.5, 0.5], "p01": p01, "p10": p10, "mu": list(cfg.mu_prior), "sd": [1.0, 0.7],
-            "pdo": [0.4, 0.2], "nu": [-0.6, 0.6], "xi": [0.25, 0.75], "beta": cfg.beta_x}
+            "pdo": list(cfg.do_rate or (0.4, 0.2)), "nu": [-0.6, 0.6], "xi": [0.25, 0.75], "beta": cfg.beta_x}
     n = len(d["s"])
+    if start == 0 and cfg.plain_start:
+        return base, None
     if start < 4:
         base["mu"] = [float(cfg.mu_prior[0] + rng.normal(0, 0.3)), float(cfg.mu_prior[1] + rng.normal(0, 0.3))]
         base["sd"] = [float(rng.uniform(0.5, 1.2)), float(rng.uniform(0.5, 1.2))]
@@ -130,7 +140,7 @@ def _one_start(d: dict, cfg: EMSettings, start: int, rng) -> dict:
     return {"p": p, "gamma": g, "ll": float(inc.sum()), "n_iter": it}
 
 
-def _swap(fit: dict) -> dict:
+def swap_states(fit: dict) -> dict:
     p = fit["p"]
     q = {**p, "mu": p["mu"][::-1], "sd": p["sd"][::-1], "pdo": p["pdo"][::-1], "nu": p["nu"][::-1],
          "xi": p["xi"][::-1], "pi": p["pi"][::-1], "p01": p["p10"], "p10": p["p01"]}
@@ -143,24 +153,31 @@ FIT_SCHEMA = ("entity_id long, cell double, T int, loglik double, mu0 double, mu
               "second_mu0 double, second_mu1 double, gamma1 array<double>")
 
 
-def fit_entity(pdf: pd.DataFrame, cfg: EMSettings) -> dict:
-    pdf = pdf.sort_values("t")
+def start_fits(pdf: pd.DataFrame, cfg: EMSettings) -> list[dict]:
+    """The fits of every start to one entity's rows, which are in order of time."""
     d = {"s": pdf["s"].to_numpy(float), "a_s": pdf["a_s"].to_numpy(int), "a_d": pdf["a_d"].to_numpy(int),
          "sell": (pdf["delta"].to_numpy(int) == -1).astype(float), "o": pdf["o"].to_numpy(float),
          "x": pdf["x"].to_numpy(float)}
-    entity = int(pdf["entity_id"].iloc[0])
+    entity = str(int(pdf["entity_id"].iloc[0]))
     fits = []
     for start in range(cfg.n_starts):
-        rng = np.random.default_rng([cfg.seed, zlib.crc32(str(entity).encode()), start])
+        rng = np.random.default_rng([cfg.seed, zlib.crc32(entity.encode()), start])
         fits.append(_one_start(d, cfg, start, rng))
+    return fits
+
+
+def fit_entity(pdf: pd.DataFrame, cfg: EMSettings) -> dict:
+    pdf = pdf.sort_values("t")
+    entity = int(pdf["entity_id"].iloc[0])
+    fits = start_fits(pdf, cfg)
     order = sorted(range(len(fits)), key=lambda i: -fits[i]["ll"])
     best = fits[order[0]]
     swapped = best["p"]["mu"][0] > best["p"]["mu"][1]
     if swapped:
-        best = _swap(best)
+        best = swap_states(best)
     second = fits[order[1]] if len(order) > 1 else None
     if second is not None and second["p"]["mu"][0] > second["p"]["mu"][1]:
-        second = _swap(second)
+        second = swap_states(second)
     share = sum(1 for f in fits if abs(f["ll"] - best["ll"]) <= 1e-3 * abs(best["ll"])) / len(fits)
     p = best["p"]
     return {"entity_id": entity, "T": len(pdf), "loglik": best["ll"], "mu0": p["mu"][0], "mu1": p["mu"][1],
@@ -201,91 +218,6 @@ def em_fit(panel: DataFrame, cfg: EMSettings = EMSettings()) -> DataFrame:
     return spread_groups(rows, ["entity_id"], n_entities).groupBy("entity_id").applyInPandas(run, FIT_SCHEMA)
 
 
-def em_fit_grid(panel: DataFrame, v_priors: list[float], cfg: EMSettings = EMSettings()) -> DataFrame:
-    """Fit every entity under each prior strength; (entity, cell) is the group key,
-    so the grid multiplies the parallelism, not the work per task."""
-    grid = panel.select(*PANEL_INPUT).withColumn(
-        "cell", F.explode(F.array(*[F.lit(float(v)) for v in v_priors])))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = float(pdf["cell"].iloc[0])
-        c = EMSettings(**{**cfg.__dict__, "v_prior": v})
-        rec = fit_entity(pdf, c)
-        rec["cell"] = v
-        return pd.DataFrame([rec])
-
-    n_groups = panel.select("entity_id").distinct().count() * len(v_priors)
-    return spread_groups(grid, ["entity_id", "cell"], n_groups).groupBy("entity_id", "cell").applyInPandas(
-        run, FIT_SCHEMA)
-
-
-def fit_posteriors(fits: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per (cell, entity, t): smoothed P(state 1) of the best fit, as panel rows."""
-    rows = fits.select("cell", "entity_id", F.posexplode("gamma1").alias("i", "p_smoothed"))
-    order = panel.select("entity_id", "t").withColumn(
-        "i", F.row_number().over(Window.partitionBy("entity_id").orderBy("t")) - 1)
-    return rows.join(order, ["entity_id", "i"]).select(
-        "cell", "entity_id", "t", "p_smoothed",
-        F.when(F.col("p_smoothed") > 0.5, 1).otherwise(0).alias("map_state"),
-        entropy_of(F.col("p_smoothed")).alias("entropy"))
-
-
-# Recovery thresholds: metric, comparison, limit.
-THRESHOLDS = [
-    ("hamming_switching", "<=", 0.20),
-    ("hamming_truthful", "<=", 0.10),
-    ("hamming_concealing", "<=", 0.10),
-    ("ece", "<=", 0.08),
-    ("rmse_mu", "<=", 0.15),
-    ("rmse_p", "<=", 0.20),
-    ("multistart_share", ">=", 0.40),
-    ("entropy", "<=", 0.38),
-]
-COHORT_METRIC = {"mixed": "hamming_switching", "truthful": "hamming_truthful", "concealing": "hamming_concealing"}
-
-
-def sweep_metrics(fits: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per prior cell: the eight recovery metrics against the panel's true states."""
-    post = fit_posteriors(fits, panel)
-    cells = [r.cell for r in fits.select("cell").distinct().collect()]
-    metrics = None
-    for c in cells:
-        m = state_recovery_metrics(post.where(F.col("cell") == c).drop("cell"), panel).withColumn("cell", F.lit(c))
-        metrics = m if metrics is None else metrics.unionByName(m)
-    cohorts = panel.groupBy("entity_id").agg(F.first("cohort").alias("cohort"))
-    # Empirical state means and switching rates from the true states.
-    truth_mu = (panel.where(F.col("a_s") == 1).groupBy("entity_id")
-                .agg(F.avg(F.when(F.col("z") == 0, F.col("s"))).alias("tmu0"),
-                     F.avg(F.when(F.col("z") == 1, F.col("s"))).alias("tmu1")))
-    w = Window.partitionBy("entity_id").orderBy("t")
-    trans = (panel.withColumn("zn", F.lead("z").over(w)).where(F.col("zn").isNotNull())
-             .groupBy("entity_id").agg(F.avg(F.when(F.col("z") == 0, (F.col("zn") == 1).cast("double"))).alias("tp01"),
-                                       F.avg(F.when(F.col("z") == 1, (F.col("zn") == 0).cast("double"))).alias("tp10")))
-    m = (metrics.join(cohorts, "entity_id").join(fits.select("cell", "entity_id", "mu0", "mu1", "p01", "p10",
-                                                             "multistart_share"), ["cell", "entity_id"])
-         .join(truth_mu, "entity_id", "left").join(trans, "entity_id", "left"))
-    sq_mu = ((F.col("mu0") - F.col("tmu0")) ** 2 + (F.col("mu1") - F.col("tmu1")) ** 2) / 2
-    sq_p = ((F.col("p01") - F.col("tp01")) ** 2 + (F.col("p10") - F.col("tp10")) ** 2) / 2
-    overall = m.groupBy("cell").agg(
-        F.avg("ece").alias("ece"), F.sqrt(F.avg(sq_mu)).alias("rmse_mu"), F.sqrt(F.avg(sq_p)).alias("rmse_p"),
-        F.avg("multistart_share").alias("multistart_share"), F.avg("mean_entropy").alias("entropy"))
-    by_cohort = m.groupBy("cell").pivot("cohort", list(COHORT_METRIC)).agg(F.avg("hamming_folded"))
-    for cohort, name in COHORT_METRIC.items():
-        by_cohort = by_cohort.withColumnRenamed(cohort, name)
-    wide = overall.join(by_cohort, "cell", "left")
-    items = [F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value")) for name, _, _ in THRESHOLDS]
-    return wide.select("cell", F.explode(F.array(*items)).alias("r")).select("cell", "r.*")
-
-
-def apply_thresholds(metrics: DataFrame, spark: SparkSession) -> DataFrame:
-    """Join metric values with the threshold table and mark pass / fail."""
-    th = spark.createDataFrame(THRESHOLDS, "metric string, op string, limit double")
-    passed = F.when(F.col("op") == "<=", F.col("value") <= F.col("limit")).otherwise(F.col("value") >= F.col("limit"))
-    return (metrics.join(th, "metric")
-            .select(F.col("cell").alias("v_prior"), "metric", "value", "op", "limit",
-                    F.coalesce(passed, F.lit(False)).alias("passed")))
-
-
 def hellinger_gaussian(m0, s0, m1, s1):
     """Hellinger distance between N(m0, s0^2) and N(m1, s1^2) as a column."""
     bc = F.sqrt(2 * s0 * s1 / (s0 * s0 + s1 * s1)) * F.exp(-((m0 - m1) ** 2) / (4 * (s0 * s0 + s1 * s1)))

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonefield.session import cut_lineage
+
 # Sides up to this many rows may be broadcast.
 BROADCAST_ROWS = 2_000_000
 
@@ -38,6 +40,8 @@ def range_join(left: DataFrame, right: DataFrame, keys: list[str], lo: Column, h
 
     lid = "_lrow"
     l2 = left.withColumn(lid, F.monotonically_increasing_id()).withColumn("_lo", lo).withColumn("_hi", hi)
+    if how == "left":
+        l2 = cut_lineage(l2)  # the row numbers are read twice and must be the same both times
     probes = l2.withColumn("_bk", F.explode(F.sequence(bucket(F.col("_lo")), bucket(F.col("_hi")))))
     r2 = right.withColumn("_bk", bucket(F.col(right_date)))
     matched = (probes.join(r2, [*keys, "_bk"])

@@ -177,3 +177,28 @@ def value_positions(df: DataFrame, group_cols: list[str], value_col: str, id_col
            .withColumn("pos", F.col("_off") + F.col("_r")))
     out = out.drop("_bk", "_r", "_off")
     return out.drop("_all") if not group_cols else out
+
+
+def equal_tiles(df: DataFrame, group_cols: list[str], value_col: str, id_col: str, n: int, out_col: str,
+                n_buckets: int | None = None) -> DataFrame:
+    """Add the tile 1..``n`` of each row by ascending value within its group (ties by
+    ``id_col``).  Tile sizes differ by at most one row, the lower tiles being larger.
+    Rows with a null value are dropped."""
+    placed = value_positions(df, group_cols, value_col, id_col, n_buckets)
+    size, larger = F.floor(F.col("group_n") / n), F.col("group_n") % n
+    in_larger = larger * (size + 1)
+    tile = F.when(F.col("pos") < in_larger, F.floor(F.col("pos") / (size + 1))).otherwise(
+        larger + F.floor((F.col("pos") - in_larger) / F.greatest(size, F.lit(1))))
+    return placed.withColumn(out_col, (tile + 1).cast("int")).drop("pos", "group_n")
+
+
+def lowest_percent_ranks(df: DataFrame, group_cols: list[str], value_col: str, id_col: str, out_col: str,
+                         n_buckets: int | None = None) -> DataFrame:
+    """Add (rank - 1) / (n - 1) of each row by ascending value within its group; equal
+    values share the lowest rank, and the only row of a group gets 0.  Rows with a null
+    value are dropped."""
+    placed = value_positions(df, group_cols, value_col, id_col, n_buckets)
+    lowest = placed.groupBy(*group_cols, value_col).agg(F.min("pos").alias("_low"))
+    share = F.when(F.col("group_n") > 1, F.col("_low") / (F.col("group_n") - 1)).otherwise(F.lit(0.0))
+    return (placed.join(lowest, [*group_cols, value_col]).withColumn(out_col, share)
+            .drop("pos", "group_n", "_low"))

@@ -11,10 +11,11 @@ from tonefield.functions.scalar import quarter_label, utc_date, utc_midnight
 from tonefield.operators import drift as dr
 from tonefield.operators import filings as fl
 from tonefield.operators.joins import asof_latest, next_after, range_join
+from tonefield.operators.ordering import equal_tiles, lowest_percent_ranks
 from tonefield.plans import inputs
 from tonefield.plans.headline_jobs import weekly_sentiment_panel
 from tonefield.plans.insider_jobs import clean_trades
-from tonefield.session import new_output_dir
+from tonefield.session import cut_lineage, new_output_dir
 from tonefield.operators.temporal import dated_scores
 from tonefield.sources.tables import read_raw, write_table
 
@@ -123,12 +124,12 @@ def drift_zscore_rank(spark: SparkSession, root: str) -> DataFrame:
     fog = dr.readability_change(d).select("filing_id", F.abs("fog_delta").alias("fog_abs"))
     meta = d.filings.select("filing_id", "cik", "fiscal_year").join(
         inputs.firms(spark, root).select("cik", "sector", "size_bucket"), "cik", "left")
-    rows = weighted.join(meta, "filing_id").join(l2, "filing_id", "left").join(fog, "filing_id", "left")
-    rows = (rows.withColumn("z_drift", dr.zscore(F.col("drift_weighted"), ["fiscal_year"]))
-            .withColumn("z_l2", dr.zscore(F.col("l2"), ["fiscal_year"]))
-            .withColumn("z_fog", dr.zscore(F.col("fog_abs"), ["fiscal_year"]))
-            .withColumn("pct_rank", F.percent_rank().over(
-                Window.partitionBy("sector", "size_bucket", "fiscal_year").orderBy("drift_weighted"))))
+    # The text of a struct keeps missing sectors and sizes as groups of their own.
+    rows = cut_lineage(weighted.where("drift_weighted is not null").join(meta, "filing_id")
+                       .join(l2, "filing_id", "left").join(fog, "filing_id", "left")
+                       .withColumn("peers", F.to_json(F.struct("sector", "size_bucket", "fiscal_year"))))
+    rows = dr.with_zscores(rows, "fiscal_year", {"z_drift": "drift_weighted", "z_l2": "l2", "z_fog": "fog_abs"})
+    rows = lowest_percent_ranks(rows, ["peers"], "drift_weighted", "filing_id", "pct_rank")
     zs = [F.col("z_drift"), F.col("z_l2"), F.col("z_fog")]
     n = sum((z.isNotNull().cast("int") for z in zs), F.lit(0))
     total = sum((F.coalesce(z, F.lit(0.0)) for z in zs), F.lit(0.0))
@@ -152,8 +153,7 @@ def drift_quintile_returns(spark: SparkSession, root: str) -> DataFrame:
     d = _inputs(spark, root)
     rows = _weighted(d).join(d.filings.select("filing_id", "cik", "filed_at"), "filing_id")
     rows = rows.withColumn("quarter", quarter_label(utc_date(F.col("filed_at"))))
-    rows = rows.withColumn("quintile", F.ntile(5).over(
-        Window.partitionBy("quarter").orderBy("drift_weighted", "filing_id")))
+    rows = equal_tiles(rows, ["quarter"], "drift_weighted", "filing_id", 5, "quintile")
     with_ret = rows.join(_forward_returns(spark, root, rows.select("filing_id", "cik", "filed_at")), "filing_id")
     q = with_ret.groupBy("quarter", "quintile").agg(F.count(F.lit(1)).alias("n"),
                                                     F.avg("fwd_return").alias("mean_return"))

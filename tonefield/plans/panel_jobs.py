@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonefield.operators import hmm
 from tonefield.operators import hmm_fit as fit
+from tonefield.operators import hmm_recovery as recovery
 from tonefield.operators.quality import entity_panel_quality_report as panel_rules
-from tonefield.session import cut_lineage
+from tonefield.session import new_output_dir
 from tonefield.sources.tables import read_raw
 
-# Prior strengths V of the state-mean shrinkage swept by the parameter sweep.
-PRIOR_GRID = [0.01, 0.1, 1.0, 4.0, 10.0]
-
 
 def _panel(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "entity_panel")
@@ -67,12 +65,31 @@ def hmm_em_fit(spark: SparkSession, root: str) -> DataFrame:
     return fit.em_fit(_panel(spark, root)).drop("gamma1")
 
 
+def hmm_diagnostic_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One record per entity and prior strength, written as JSON lines, to look into
+    entities whose states a fit doesn't recover."""
+    records = recovery.recovery_records(_panel(spark, root), recovery.PRIOR_GRID).select(*recovery.RECORD_COLUMNS)
+    return _as_json(records, out_dir or new_output_dir(spark, "state-records"))
+
+
 def hmm_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
-    panel = _panel(spark, root)
-    # The fits are read once per prior cell and again for the parameter
-    # errors; materialise them once instead of refitting for each read.
-    fits = cut_lineage(fit.em_fit_grid(panel, PRIOR_GRID))
-    return fit.apply_thresholds(fit.sweep_metrics(fits, panel), spark)
+    """State recovery under each prior strength against the release limits."""
+    records = recovery.recovery_records(_panel(spark, root), recovery.PRIOR_GRID)
+    return recovery.recovery_verdicts(records, "v_prior")
+
+
+def hmm_structure_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """State recovery without a covariate slope, with one, and with frozen transitions.
+    Writes the entities' records (``records``) and the verdicts as JSON (``verdicts``)."""
+    out_dir = out_dir or new_output_dir(spark, "state-structures")
+    recovery.recovery_records(_panel(spark, root), recovery.STRUCTURES).write.parquet(f"{out_dir}/records")
+    return _as_json(recovery.recovery_verdicts(spark.read.parquet(f"{out_dir}/records"), "structure"),
+                    f"{out_dir}/verdicts")
+
+
+def _as_json(df: DataFrame, path: str) -> DataFrame:
+    df.write.json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)
 
 
 def identifiability_flags(spark: SparkSession, root: str) -> DataFrame:
