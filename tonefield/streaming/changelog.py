@@ -3,8 +3,7 @@
 Each micro-batch writes its rows into its own ``batch=<id>`` partition with
 overwrite semantics, so a batch replayed after a failure replaces its own
 earlier attempt and never duplicates rows.  Readers take, per key, the row
-of the latest batch (merge-on-read); ``compact`` rewrites the log as one
-table when wanted.
+of the latest batch (merge-on-read).
 """
 
 from __future__ import annotations

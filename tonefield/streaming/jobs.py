@@ -45,10 +45,12 @@ class StreamPaths:
         return os.path.join(self.root, name)
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``source_dir``, oldest first, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """Parquet files arriving in ``source_dir``, oldest first.
+
+    A micro-batch takes ``files_per_batch`` files, or with None all that have arrived."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**limit).parquet(source_dir)
 
 
 def _await(query) -> None:
@@ -60,7 +62,7 @@ def _await(query) -> None:
 # ---------------------------------------------------------------- weekly sentiment
 
 def weekly_sentiment_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, lexicon: DataFrame,
-                            late_days: int = 14, files_per_batch: int = 1) -> DataFrame:
+                            late_days: int = 14, files_per_batch: int | None = 1) -> DataFrame:
     """Weekly per-ticker volume and mean lexicon sentiment from a headline stream.
 
     A row is late when it is ingested more than ``late_days`` after it was
@@ -95,7 +97,7 @@ def weekly_sentiment_stream(spark: SparkSession, source_dir: str, paths: StreamP
 # ---------------------------------------------------------------- cluster alerts
 
 def cluster_alert_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, max_late_days: int = 400,
-                         min_insiders: int = 2, files_per_batch: int = 1) -> DataFrame:
+                         min_insiders: int = 2, files_per_batch: int | None = 1) -> DataFrame:
     """Per (company, direction, Tuesday week of the trade): distinct insiders,
     trades and first/last trade dates of open-market trades, updated as late
     reports arrive; returns the weeks with at least ``min_insiders`` insiders."""
@@ -163,7 +165,7 @@ def _filter_update(m: hmm.TwoStateModel):
 
 
 def online_posterior_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
-                            m: hmm.TwoStateModel = hmm.FIXED_MODEL, files_per_batch: int = 1) -> DataFrame:
+                            m: hmm.TwoStateModel = hmm.FIXED_MODEL, files_per_batch: int | None = 1) -> DataFrame:
     """Filtered P(state 1) and log-likelihood to date, updated per arriving row,
     with each entity's normalised forward vector kept as streaming state."""
     raw = file_stream(spark, source_dir, schemas.ENTITY_PANEL, files_per_batch)
@@ -184,7 +186,7 @@ MASTER_SCHEMA = ("doc_id long, text_clean string, true_label string, lexicon_sco
 
 
 def incremental_scoring_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, lexicon: DataFrame,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = 1) -> DataFrame:
     """Clean and score each arriving batch of headlines and upsert it into the
     stored master by doc_id (a later arrival replaces the stored row);
     rejected rows of each batch go to a quarantine table."""
