@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -167,18 +167,20 @@ def _matches(space: LatentSpace, chunk: list[tuple[int, list[bytes]]]) -> Iterat
     chunk = [(row, words) for row, words in chunk if len(words) <= 2 * CHUNK_WORDS]
     if not chunk:
         return
-    strides, owner, first = [], [], []
-    base = 0
-    for number, (_, words) in enumerate(chunk):
-        own = np.arange(0, len(words), STRIDE)
-        strides.append(own + base)
-        first.append(own)
-        owner.append(np.full(len(own), number))
-        base += len(words)
-    strides, owner, first = map(np.concatenate, (strides, owner, first))
+    # Every text is filled up to whole strides with the word that weighs nothing.
+    lengths = np.array([len(words) for _, words in chunk])
+    strides = -(-lengths // STRIDE)
+    owner = np.repeat(np.arange(len(chunk)), strides)
+    first = STRIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(strides) - strides, strides))
     other = len(space.directions) - 1
-    places = np.fromiter((p for _, words in chunk for p in map(space.terms.get, words, repeat(other))), np.int32, base)
-    sums = np.add.reduceat(space.directions[places], strides, axis=0)
+    places = np.full(len(owner) * STRIDE, other, np.int32)
+    gaps = strides * STRIDE - lengths
+    filled = np.arange(lengths.sum()) + np.repeat(np.cumsum(gaps) - gaps, lengths)
+    every_word = chain.from_iterable(words for _, words in chunk)
+    places[filled] = np.fromiter(map(space.terms.get, every_word, repeat(other)), np.int32, len(filled))
+    sums = np.zeros((len(owner), space.directions.shape[1]), np.float32)
+    for nth in places.reshape(-1, STRIDE).T:
+        sums += space.directions[nth]
     windows = sums.copy()
     same = owner[1:] == owner[:-1]
     windows[:-1][same] += sums[1:][same]
@@ -198,6 +200,8 @@ def _matches(space: LatentSpace, chunk: list[tuple[int, list[bytes]]]) -> Iterat
 
 def leaked(passage: list[bytes], text: list[bytes]) -> bool:
     """Whether a stretch of text holds the passage, or a paraphrase with its answer."""
+    if sum(map(set(text).__contains__, passage)) < PARAPHRASED * len(passage):
+        return False  # a common subsequence can't be longer than the words in common
     shared = common_subsequence(passage, text)
     if shared >= COPIED * len(passage):
         return True
