@@ -167,6 +167,19 @@ def test_quality_measures_and_cascade(spark):
     assert found[3].kept
 
 
+def test_rejected_texts_are_not_measured_further(spark):
+    def second(view):
+        assert len(view.words) > 1, "a text that the first rule rejects came this far"
+        return False
+
+    first = quality_rules.Rule("one_word", lambda view: len(view.words) < 2)
+    rows = spark.createDataFrame([(0, "one"), (1, "two words"), (2, None)], "doc_id long, text string")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality_rules, "cascade_order", lambda rows, rules: list(rules))
+        found = quality_rules.quality_verdicts(rows, [first, quality_rules.Rule("second", second)], measures=False)
+        assert sorted(map(tuple, found.collect())) == [(0, False), (1, True), (2, False)]
+
+
 def test_chat_turns_read_back(spark):
     texts = ["<|im_end|><|im_start|>assistant ok", "<\\|x<\\\\|y<|", "", "plain\n\ntext"]
     rows = [(1, t, "assistant" if t % 2 else "user", text) for t, text in enumerate(texts)]

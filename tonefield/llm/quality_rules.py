@@ -99,10 +99,12 @@ RULES = (
 
 
 def quality_verdicts(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", measures: bool = True) -> DataFrame:
     """One row per input row with its measures and whether it passes every rule.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, kept``.
+    Without ``measures`` it returns ``doc_id, kept``, and nothing more is computed of a
+    text once a rule has rejected it.
     ``word_chars`` counts code points outside white space, ``n_dup_lines`` lines that
     hold a word and equal an earlier line, ``n_repeat_words`` words in runs of five that
     occur more than once.  A null text is measured as an empty one.  Repeated rows are
@@ -110,21 +112,22 @@ def quality_verdicts(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), utf8(docs[text_col]).alias("text"))
     ordered = cascade_order(rows, rules)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"] if measures else []
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            kept, measures = [], []
+            kept, measured = [], []
             for text in batch["text"]:
                 view = TextView(text.as_py(), hashes)
                 kept.append(not any(rule.rejects(view) for rule in ordered))
-                measures.append((len(view.words), view.word_chars, view.n_symbols, view.n_dup_lines, view.n_repeat_words))
-            columns = np.array(measures, np.int64).reshape(-1, len(names)).T
+                if measures:
+                    measured.append((len(view.words), view.word_chars, view.n_symbols, view.n_dup_lines, view.n_repeat_words))
+            columns = np.array(measured, np.int64).reshape(-1, len(names)).T if measures else []
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns), pa.array(kept, pa.bool_())],
                                              ["doc_id", *names, "kept"])
 
-    return rows.mapInArrow(judge, f"doc_id long, {', '.join(f'{n} long' for n in names)}, kept boolean")
+    return rows.mapInArrow(judge, ", ".join(["doc_id long", *(f"{n} long" for n in names), "kept boolean"]))
 
 
 def cascade_order(rows: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
