@@ -259,6 +259,24 @@ def test_contaminated_documents(spark):
     assert {r.doc_id: r.item_ids for r in found if r.contaminated} == {i: [i % 20] for i in inserted}
 
 
+def test_short_passages_are_found_among_many_words(spark):
+    pick, texts = random.Random(4), made_up_texts(800, 6)
+    around = texts[:400]
+    items = [(i, " ".join(text.split()[:pick.randint(4, 8)])) for i, text in enumerate(texts[400:])]
+    docs = [(i, f"{around[i]} {text} {around[i - 1]}") for i, text in items]
+    found = decontamination.contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                   spark.createDataFrame(items, "item_id long, text string"))
+    assert [r.doc_id for r in found.collect() if r.doc_id not in r.item_ids] == []
+
+
+def test_passages_are_found_in_either_case(spark):
+    # Made up for the test: a copy in capitals, of words with letters beyond A-Z.
+    item = "ñandú façade élan über señor œuvre où déjà niño çà ångström ærø"
+    docs = spark.createDataFrame([(1, f"Before it. {item.upper()} After it."), (2, "Other words.")], "doc_id long, text string")
+    found = decontamination.contaminated_documents(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert {r.doc_id: r.item_ids for r in found.collect()} == {1: [5], 2: []}
+
+
 def test_common_subsequence_by_table():
     pick = random.Random(3)
     for _ in range(50):

@@ -2,13 +2,17 @@
 
 The passages of a benchmark span a TF-IDF space whose main directions come from a
 distributed randomised singular value decomposition.  Every window of every document is
-projected onto them and compared with all passages by cosine.  What comes near is
-checked on the words themselves: by the longest common subsequence, and for loose
-paraphrases by whether the passage's last words, where the answer stands, occur too.
+projected onto them and compared by cosine with all passages of about its length.  A
+short or common passage can drown in the words around it, so places that hold one of a
+passage's telling word pairs count as near too; a copy that lacks up to a fifth of the
+words always keeps such a pair.  What comes near is checked on the words themselves: by
+the longest common subsequence, and for loose paraphrases by whether the passage's last
+words, where the answer stands, occur too.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +20,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonefield.llm.texts import utf8
@@ -25,7 +29,10 @@ DIMENSIONS, EXTRA, POWER_STEPS = 128, 16, 1
 # Passages that share one space; a larger benchmark is searched in several blocks.
 PASSAGES_PER_BLOCK = 2000
 PASSAGE_WORDS = 64  # a longer item is cut into passages of so many words
-STRIDE = 16  # a window is two strides long and starts at every stride
+STRIDE = 8
+# Passages of fewer words are compared with windows of two strides, which start at every
+# stride; others with windows of four, which start at every second one.
+LONG_WORDS = 32
 MIN_COSINE = 0.5
 # Shares of a passage's words that occur in order: enough alone, or with the answer.
 COPIED, PARAPHRASED, ANSWER_SHARE = 0.8, 0.6, 0.8
@@ -38,12 +45,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     """``doc_id, contaminated, item_ids`` for every row of ``docs``.
 
     ``item_ids`` lists the benchmark items found in the whole text, sorted; it is empty
-    for a clean document.  A-Z are lower-cased.  Null, empty and blank texts are clean,
+    for a clean document.  Letters of all alphabets match in either case.  Null, empty and blank texts are clean,
     items without words are found nowhere, and without items all documents are clean.
     Repeated rows each get their answer; other columns are ignored.
     """
-    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), utf8(docs[text_col]).alias("text"))
-    items = benchmark.select(benchmark[item_col].cast("long").alias("item_id"), utf8(benchmark[item_text_col]).alias("text"))
+    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), _lowered(docs[text_col]).alias("text"))
+    items = benchmark.select(benchmark[item_col].cast("long").alias("item_id"), _lowered(benchmark[item_text_col]).alias("text"))
     passages = items.mapInArrow(_cut, "item_id long, text binary").distinct()
     blocks = max(1, -(-passages.count() // PASSAGES_PER_BLOCK))
     found = rows.withColumn("item_ids", F.array().cast("array<long>"))
@@ -54,11 +61,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     return found.select("doc_id", (F.size("item_ids") > 0).alias("contaminated"), ids.alias("item_ids"))
 
 
+def _lowered(text: Column) -> Column:
+    return utf8(F.lower(text.cast("string")))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts = [], []
         for item, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist()):
-            words = text.lower().split()
+            words = text.split()
             for at in range(0, len(words), PASSAGE_WORDS):
                 # The last passage keeps its full length by starting earlier.
                 start = max(0, min(at, len(words) - PASSAGE_WORDS))
@@ -76,6 +87,8 @@ class LatentSpace:
     items: list[int]
     passages: list[list[bytes]]
     vectors: np.ndarray
+    marks: np.ndarray  # telling word pairs as sorted numbers, see _pair_numbers
+    marked: np.ndarray  # the passage of each mark
 
 
 def latent_space(passages: DataFrame, docs: DataFrame) -> LatentSpace:
@@ -84,7 +97,7 @@ def latent_space(passages: DataFrame, docs: DataFrame) -> LatentSpace:
     items, words = [row["item_id"] for row in found], [bytes(row["text"]).split() for row in found]
     terms = {word: i for i, word in enumerate(sorted({w for passage in words for w in passage}))}
     if not terms:
-        return LatentSpace({}, np.zeros((1, 1), np.float32), [], [], np.zeros((0, 1), np.float32))
+        return LatentSpace({}, np.zeros((1, 1), np.float32), [], [], np.zeros((0, 1), np.float32), *np.zeros((2, 0), int))
     total, holding = _document_counts(docs, terms)
     weight = np.log((total + 1) / (holding + 1)) + 0.1
     size = min(DIMENSIONS, len(words), len(terms))
@@ -97,7 +110,31 @@ def latent_space(passages: DataFrame, docs: DataFrame) -> LatentSpace:
     directions = np.vstack([weight[:, None] * directions, np.zeros(size)]).astype(np.float32)
     vectors = np.array([directions[[terms[w] for w in passage]].sum(axis=0) for passage in words])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return LatentSpace(terms, directions, items, words, vectors.astype(np.float32))
+    return LatentSpace(terms, directions, items, words, vectors.astype(np.float32), *_marks(words, terms, weight))
+
+
+def _marks(passages: list[list[bytes]], terms: dict[bytes, int], weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest word pairs of each passage, sorted, and the passage of each.
+
+    A word that is lost or replaced spoils two pairs, and a missing end of n words spoils
+    n.  Each passage has one mark more than what it may lack can spoil.
+    """
+    found = set()
+    for passage, words in enumerate(passages):
+        at = np.array([terms[w] for w in words])
+        if len(at) == 1:
+            found.add((-1 - int(at[0]), passage))
+            continue
+        spoilt = len(at) - math.ceil(PARAPHRASED * len(at))
+        rarest = np.argsort(-(weight[at[:-1]] + weight[at[1:]]), kind="stable")[:spoilt + 1]
+        found.update((int(number), passage) for number in _pair_numbers(at, len(terms))[rarest])
+    marks, marked = np.array(sorted(found)).T
+    return marks, marked
+
+
+def _pair_numbers(places: np.ndarray, terms: int) -> np.ndarray:
+    """A number for each two neighbouring words; a word alone has the negative -1 - place."""
+    return places[:-1].astype(np.int64) * (terms + 1) + places[1:]
 
 
 def _document_counts(docs: DataFrame, terms: dict[bytes, int]) -> tuple[int, np.ndarray]:
@@ -107,7 +144,7 @@ def _document_counts(docs: DataFrame, terms: dict[bytes, int]) -> tuple[int, np.
         for batch in batches:
             holding[-1] += batch.num_rows
             for text in batch["text"]:
-                holding.update(own & set(text.as_py().lower().split()))
+                holding.update(own & set(text.as_py().split()))
         places = [terms.get(word, -1) for word in holding]
         yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(holding.values(), pa.int64())], ["term", "n"])
 
@@ -143,7 +180,7 @@ def _searcher(space: LatentSpace):
             found = batch["item_ids"].to_pylist()
             chunk, size = [], 0
             for row, text in enumerate(batch["text"]):
-                words = text.as_py().lower().split()
+                words = text.as_py().split()
                 if words and space.terms:
                     chunk.append((row, words))
                     size += len(words)
@@ -181,23 +218,48 @@ def _matches(space: LatentSpace, chunk: list[tuple[int, list[bytes]]]) -> Iterat
     sums = np.zeros((len(owner), space.directions.shape[1]), np.float32)
     for nth in places.reshape(-1, STRIDE).T:
         sums += space.directions[nth]
-    windows = sums.copy()
-    same = owner[1:] == owner[:-1]
-    windows[:-1][same] += sums[1:][same]
-    windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6)
     checked = set()
-    for window, passage in np.argwhere(windows @ space.vectors.T >= MIN_COSINE):
-        row, words = chunk[owner[window]]
-        item = space.items[passage]
-        if (row, item) in checked:
-            continue
-        own = space.passages[passage]
-        start = max(0, first[window] - len(own))
-        if leaked(own, words[start:first[window] + 2 * STRIDE + len(own)]):
+    for at, size, passage in chain(_marked_places(space, places), _near_windows(space, sums, owner, first)):
+        (row, words), start = chunk[owner[at // STRIDE]], first[at // STRIDE] + at % STRIDE
+        item, own = space.items[passage], space.passages[passage]
+        if (row, item) not in checked and leaked(own, words[max(0, start - len(own)):start + size + len(own)]):
             checked.add((row, item))
             yield row, item
 
 
+def _marked_places(space: LatentSpace, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """``(place, words, passage)`` wherever a mark of a passage stands."""
+    kinds = [(_pair_numbers(places, len(space.terms)), 2)]
+    if space.marks[0] < 0:
+        kinds.append((-1 - places.astype(np.int64), 1))
+    for numbers, size in kinds:
+        low = np.searchsorted(space.marks, numbers)
+        at = np.flatnonzero(space.marks[np.minimum(low, len(space.marks) - 1)] == numbers)
+        for place, begin, end in zip(at.tolist(), low[at].tolist(), np.searchsorted(space.marks, numbers[at], "right").tolist()):
+            for passage in space.marked[begin:end].tolist():
+                yield place, size, passage
+
+
+def _near_windows(space: LatentSpace, sums: np.ndarray, owner: np.ndarray,
+                  first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """``(place, words, passage)`` of the windows whose direction is near a passage's."""
+    long = np.array([len(words) >= LONG_WORDS for words in space.passages])
+    short_windows = sums.copy()
+    same = owner[1:] == owner[:-1]
+    short_windows[:-1][same] += sums[1:][same]
+    starts = np.flatnonzero(first % (2 * STRIDE) == 0)
+    long_windows = short_windows[starts]
+    # A text's next long window begins where the second half of this one does.
+    same = owner[starts[1:]] == owner[starts[:-1]]
+    long_windows[:-1][same] += short_windows[starts[1:]][same]
+    for windows, at, size, passages in ((short_windows, np.arange(len(owner)), 2 * STRIDE, np.flatnonzero(~long)),
+                                        (long_windows, starts, 4 * STRIDE, np.flatnonzero(long))):
+        if len(passages):
+            windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-6)
+            near = np.argwhere(windows @ space.vectors[passages].T >= MIN_COSINE)
+            yield from zip((at[near[:, 0]] * STRIDE).tolist(), repeat(size), passages[near[:, 1]].tolist())
+
+
 def leaked(passage: list[bytes], text: list[bytes]) -> bool:
     """Whether a stretch of text holds the passage, or a paraphrase with its answer."""
     if sum(map(set(text).__contains__, passage)) < PARAPHRASED * len(passage):
