@@ -269,6 +269,14 @@ def test_short_passages_are_found_among_many_words(spark):
     assert [r.doc_id for r in found.collect() if r.doc_id not in r.item_ids] == []
 
 
+def test_excerpts_of_long_items_are_found_wherever_they_begin(spark):
+    words, around = " ".join(made_up_texts(12, 7)).split()[:200], made_up_texts(200, 8)
+    docs = [(at, " ".join([around[at], *words[at:at + 58], around[at + 1]])) for at in range(len(words) - 57)]
+    found = decontamination.contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                   spark.createDataFrame([(9, " ".join(words))], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect() if r.item_ids != [9]] == []
+
+
 def test_passages_are_found_in_either_case(spark):
     # Made up for the test: a copy in capitals, of words with letters beyond A-Z.
     item = "ñandú façade élan über señor œuvre où déjà niño çà ångström ærø"

@@ -28,7 +28,9 @@ from tonefield.llm.texts import utf8
 DIMENSIONS, EXTRA, POWER_STEPS = 128, 16, 1
 # Passages that share one space; a larger benchmark is searched in several blocks.
 PASSAGES_PER_BLOCK = 2000
-PASSAGE_WORDS = 64  # a longer item is cut into passages of so many words
+# A longer item is cut into passages of so many words that overlap by half, so that an
+# excerpt of 58 words or more fills enough of one of them wherever it begins.
+PASSAGE_WORDS = 64
 STRIDE = 8
 # Passages of fewer words are compared with windows of two strides, which start at every
 # stride; others with windows of four, which start at every second one.
@@ -70,9 +72,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = [], []
         for item, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist()):
             words = text.split()
-            for at in range(0, len(words), PASSAGE_WORDS):
-                # The last passage keeps its full length by starting earlier.
-                start = max(0, min(at, len(words) - PASSAGE_WORDS))
+            # The last passage keeps its full length by starting earlier.
+            last = max(0, len(words) - PASSAGE_WORDS)
+            for start in [*range(0, last, PASSAGE_WORDS // 2), last] if words else []:
                 ids.append(item)
                 texts.append(b" ".join(words[start:start + PASSAGE_WORDS]))
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.binary())], ["item_id", "text"])
