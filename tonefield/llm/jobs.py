@@ -1,7 +1,7 @@
 """Jobs over a folder of tables: ``job(spark, root) -> DataFrame``.
 
-``root`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and
-``conversations`` as ``<name>.parquet``.
+``root`` holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings``
+and ``conversations`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonefield.llm import chat_format, decontamination, hidden_markov, html_extraction, mixing, near_duplicates
-from tonefield.llm import quality_rules, sharding, token_counts, toxicity
+from tonefield.llm import centroid_clusters, chat_format, decontamination, hidden_markov, html_extraction
+from tonefield.llm import license_scan, license_templates, mixing, near_duplicates, quality_rules, sharding
+from tonefield.llm import token_counts, toxicity
 from tonefield.llm.texts import word_count
 
 SHARDS = 40
 SOURCE_WEIGHTS, MAX_EPOCHS = (5, 2, 1), 3
+CLUSTERS, CLUSTER_ROUNDS = 40, 5
 FOLDS, LANGUAGE_FOLD, TOXICITY_FOLD = 5, 1, 0
 
 
@@ -100,3 +102,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their two-word shingles."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"), shingle_words=2)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 40 centroids of each embedding."""
+    order = F.sha2(F.concat(F.lit("2:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    return centroid_clusters.centroid_clusters(read(spark, root, "embeddings"), order, CLUSTERS, CLUSTER_ROUNDS)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return license_scan.license_scan(read(spark, root, "documents"), license_templates.PHRASES, license_templates.NOTICES)
