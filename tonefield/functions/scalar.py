@@ -39,6 +39,16 @@ def quarter_label(d: Column) -> Column:
     return F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))
 
 
+def quarter_index(d: Column) -> Column:
+    """Calendar quarters since year 0, so that neighbours differ by one."""
+    return F.year(d) * 4 + F.quarter(d) - 1
+
+
+def index_quarter(index: Column) -> Column:
+    """The label of a quarter index, such as 2024-Q3."""
+    return F.concat(F.floor(index / 4).cast("string"), F.lit("-Q"), (index % 4 + 1).cast("string"))
+
+
 def clamp(x: Column, lo: float = -1.0, hi: float = 1.0) -> Column:
     return F.greatest(F.lit(lo), F.least(F.lit(hi), x))
 

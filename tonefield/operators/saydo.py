@@ -30,30 +30,50 @@ def zscore_within(value: str, group: list[str]) -> Column:
     return F.when(sd.isNotNull() & (sd != 0), (F.col(value) - F.avg(value).over(w)) / sd)
 
 
+def company_documents(dated: DataFrame, ticker_cik: DataFrame) -> DataFrame:
+    """Scored documents of known companies with ``weight``, their token count; those without tokens are dropped."""
+    return (dated.join(ticker_cik, "ticker")
+            .withColumn("weight", F.size(tokens(F.col("text_clean"))))
+            .where(F.col("weight") > 0))
+
+
+def say_means(documents: DataFrame, period: str) -> DataFrame:
+    """Per company and ``period``: documents and their token-weighted mean lexicon score."""
+    return documents.groupBy("cik", period).agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        (F.sum(F.col("weight") * F.col("lexicon_score")) / F.sum("weight")).alias("say_raw"))
+
+
 def say_score(dated: DataFrame, ticker_cik: DataFrame) -> DataFrame:
     """Per (cik, week_start): documents, token-weighted mean lexicon score and its z-score."""
-    docs = (dated.join(ticker_cik, "ticker")
-            .withColumn("_w", F.size(tokens(F.col("text_clean"))))
-            .where(F.col("_w") > 0))
-    weekly = docs.groupBy("cik", "week_start").agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        (F.sum(F.col("_w") * F.col("lexicon_score")) / F.sum("_w")).alias("say_raw"))
+    weekly = say_means(company_documents(dated, ticker_cik), "week_start")
     return weekly.withColumn("say_z", zscore_within("say_raw", ["cik"]))
 
 
-def do_score(om: DataFrame, clusters: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Per (insider_id, week_start): signed, role-weighted, cluster-boosted dollar value and its z-score."""
+def signed_value(trades: DataFrame, boost: Column) -> Column:
+    """Role-weighted and boosted value of a trade, negative for sales."""
     roles = F.create_map(*[x for k, v in ROLE_WEIGHTS.items() for x in (F.lit(k), F.lit(v))])
+    weight = F.coalesce(F.try_element_at(roles, trades["role"]), F.lit(ROLE_WEIGHTS["Other"]))
+    sign = F.when(trades["direction"] == "buy", 1.0).when(trades["direction"] == "sell", -1.0).otherwise(0.0)
+    return weight * boost * trades["value"] * sign
+
+
+def weighted_trades(om: DataFrame, clusters: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Open-market trades that count, with ``amount``: signed, role-weighted and cluster-boosted value."""
     kept = (om.join(exclusions.where(~F.col("excluded")).select("trade_id"), "trade_id", "left_semi")
             .join(clusters.select("trade_id", "clustered"), "trade_id", "left"))
-    weight = (F.coalesce(F.try_element_at(roles, F.col("role")), F.lit(ROLE_WEIGHTS["Other"]))
-              * F.when(F.coalesce("clustered", F.lit(False)), F.lit(CLUSTER_BONUS)).otherwise(F.lit(1.0)))
-    sign = F.when(F.col("direction") == "buy", 1.0).when(F.col("direction") == "sell", -1.0).otherwise(0.0)
-    weekly = (kept.withColumn("week_start", week_start(F.col("trade_date")))
+    boost = F.when(F.coalesce("clustered", F.lit(False)), F.lit(CLUSTER_BONUS)).otherwise(F.lit(1.0))
+    return kept.withColumn("amount", signed_value(kept, boost))
+
+
+def do_score(om: DataFrame, clusters: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Per (insider_id, week_start): signed, role-weighted, cluster-boosted dollar value and its
+    z-score, with the ids of the trades behind it."""
+    weekly = (weighted_trades(om, clusters, exclusions).withColumn("week_start", week_start(F.col("trade_date")))
               .groupBy("insider_id", "week_start").agg(
                   F.min("cik").alias("cik"),
-                  F.sum(weight * F.col("value") * sign).alias("raw"),
-                  F.count(F.lit(1)).alias("n_trades")))
+                  F.sum("amount").alias("raw"),
+                  F.count(F.lit(1)).alias("n_trades"), F.collect_list("trade_id").alias("trade_ids")))
     return weekly.withColumn("do_z", zscore_within("raw", ["insider_id"]))
 
 

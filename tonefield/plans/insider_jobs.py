@@ -21,7 +21,8 @@ def clean_trades(spark: SparkSession, root: str) -> DataFrame:
     return ins.ingest_trades(read_raw(spark, root, "insider_trades"))
 
 
-def _open_market(spark: SparkSession, root: str) -> DataFrame:
+def open_market_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Clean purchases and sales on the open market."""
     return ins.open_market(clean_trades(spark, root))
 
 
@@ -52,15 +53,15 @@ def append_trades(spark: SparkSession, table_dir: str, new_raw: DataFrame) -> in
 
 
 def cluster_trades(spark: SparkSession, root: str) -> DataFrame:
-    return ins.cluster_trades(_open_market(spark, root))
+    return ins.cluster_trades(open_market_trades(spark, root))
 
 
 def trade_exclusion_windows(spark: SparkSession, root: str) -> DataFrame:
-    return ins.trade_exclusions(_open_market(spark, root), read_raw(spark, root, "corp_events"))
+    return ins.trade_exclusions(open_market_trades(spark, root), read_raw(spark, root, "corp_events"))
 
 
 def household_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return ins.household_rollup(_open_market(spark, root))
+    return ins.household_rollup(open_market_trades(spark, root))
 
 
 def ownership_concentration(spark: SparkSession, root: str) -> DataFrame:
@@ -68,15 +69,15 @@ def ownership_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activity_gate(spark: SparkSession, root: str) -> DataFrame:
-    return ins.activity_gate(_open_market(spark, root))
+    return ins.activity_gate(open_market_trades(spark, root))
 
 
 def routine_trade_classification(spark: SparkSession, root: str, mode: str = "window") -> DataFrame:
-    return ins.routine_classification(_open_market(spark, root), mode)
+    return ins.routine_classification(open_market_trades(spark, root), mode)
 
 
 def proximity_flags(spark: SparkSession, root: str) -> DataFrame:
-    return ins.proximity_flags(_open_market(spark, root), read_raw(spark, root, "corp_events"),
+    return ins.proximity_flags(open_market_trades(spark, root), read_raw(spark, root, "corp_events"),
                                inputs.firms(spark, root))
 
 
@@ -84,14 +85,15 @@ def plan_volume_deviation(spark: SparkSession, root: str) -> DataFrame:
     return ins.plan_volume_deviation(clean_trades(spark, root))
 
 
-def _do(spark: SparkSession, root: str) -> DataFrame:
-    om = _open_market(spark, root)
+def insider_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Each insider's weekly do score with the trades behind it."""
+    om = open_market_trades(spark, root)
     events = read_raw(spark, root, "corp_events")
     return saydo.do_score(om, ins.cluster_trades(om), ins.trade_exclusions(om, events))
 
 
 def do_score(spark: SparkSession, root: str) -> DataFrame:
-    return _do(spark, root).select("insider_id", "week_start", "cik", "raw", "do_z")
+    return insider_weeks(spark, root).select("insider_id", "week_start", "cik", "raw", "do_z")
 
 
 def _say(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +106,7 @@ def say_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _divergence(spark: SparkSession, root: str) -> DataFrame:
-    return saydo.say_do_divergence(_say(spark, root), _do(spark, root))
+    return saydo.say_do_divergence(_say(spark, root), insider_weeks(spark, root))
 
 
 def say_do_divergence(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +131,7 @@ def cusum_change_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_entity_grid(spark: SparkSession, root: str) -> DataFrame:
-    return saydo.weekly_entity_grid(_say(spark, root), _do(spark, root))
+    return saydo.weekly_entity_grid(_say(spark, root), insider_weeks(spark, root))
 
 
 def cold_start_fallback(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +148,7 @@ def delisting_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def learned_role_weights(spark: SparkSession, root: str) -> DataFrame:
-    labelled = ins.misconduct_labels(_open_market(spark, root), read_raw(spark, root, "corp_events"))
+    labelled = ins.misconduct_labels(open_market_trades(spark, root), read_raw(spark, root, "corp_events"))
     return ins.learned_role_weights(labelled)
 
 
@@ -155,7 +157,7 @@ def residualized_divergence(spark: SparkSession, root: str, window: int = 12) ->
     1/4/26-week returns: their product and rolling correlation per week."""
     covariates = saydo.lagged_return_covariates(weekly_rolling_returns(inputs.prices(spark, root)),
                                                 inputs.ticker_to_cik(spark, root))
-    return saydo.residualized_divergence(_say(spark, root), _do(spark, root), covariates, window)
+    return saydo.residualized_divergence(_say(spark, root), insider_weeks(spark, root), covariates, window)
 
 
 def bootstrap_stability(spark: SparkSession, root: str, replicates: int = 200, seed: int = 11) -> DataFrame:

@@ -39,7 +39,7 @@ def _stored_inputs(spark: SparkSession, root: str, out_dir: str):
     return clean, prices, master, scorers
 
 
-def _new_results_dir(out_dir: str) -> str:
+def new_results_dir(out_dir: str) -> str:
     """A folder for the results of one run, beside the inputs that all runs share."""
     return os.path.join(out_dir, "runs", uuid.uuid4().hex[:12])
 
@@ -63,7 +63,7 @@ def headline_signal_run(spark: SparkSession, root: str, out_dir: str | None = No
     items = [F.struct(F.lit(m).alias("method"), F.col(c).alias("pred_label")) for m, c in METHOD_LABELS.items()]
     long_labels = labelled.select("doc_id", "true_label", F.explode(F.array(*items)).alias("_m")).select(
         "doc_id", "_m.method", "true_label", "_m.pred_label")
-    results = _new_results_dir(out_dir)
+    results = new_results_dir(out_dir)
     report = metrics.classification_report(metrics.confusion_matrix(long_labels, list(METHOD_LABELS)))
     write_table(report, os.path.join(results, "metrics"))
     scored = clean.select("doc_id", "ticker", "published_at").join(master, "doc_id")
@@ -107,6 +107,6 @@ def figure_tables(spark: SparkSession, root: str, out_dir: str | None = None) ->
     clean, prices, master, _ = _stored_inputs(spark, root, out_dir)
     weekly = temporal.weekly_sentiment_panel(
         temporal.dated_scores(clean.select("doc_id", "ticker", "published_at").join(master, "doc_id")), prices)
-    paths = write_figure_tables(spark, root, _new_results_dir(out_dir), clean, prices, master, weekly)
+    paths = write_figure_tables(spark, root, new_results_dir(out_dir), clean, prices, master, weekly)
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, "figure string, path string, n_rows long")
