@@ -104,14 +104,19 @@ def tfidf_weights(d: DriftInputs, min_df: int = 5, max_df_share: float = 0.95) -
             .select("section_id", "term", ((F.lit(1.0) + F.log("cnt")) * F.col("idf")).alias("w")))
 
 
-def tfidf_drift(d: DriftInputs, min_df: int = 5, max_df_share: float = 0.95) -> DataFrame:
-    """Per section pair: 1 - cosine of sublinear TF-IDF vectors (null when either is empty)."""
-    agg = _pair_aggregate(_pair_terms(d.section_pairs, tfidf_weights(d, min_df, max_df_share), "w"))
-    out = d.section_pairs.select(*PAIR_KEY, "prior_filing_id").join(agg, PAIR_KEY, "left")
+def cosine_drift(section_pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per section pair: 1 - cosine of the term weights ``w`` (null when either has none)."""
+    agg = _pair_aggregate(_pair_terms(section_pairs, weights, "w"))
+    out = section_pairs.select(*PAIR_KEY, "prior_filing_id").join(agg, PAIR_KEY, "left")
     return out.select(*PAIR_KEY, "prior_filing_id",
                       _cosine_drift(F.col("s1"), F.col("s2"), F.col("dot")).alias("drift"))
 
 
+def tfidf_drift(d: DriftInputs, min_df: int = 5, max_df_share: float = 0.95) -> DataFrame:
+    """Per section pair: 1 - cosine of sublinear TF-IDF vectors (null when either is empty)."""
+    return cosine_drift(d.section_pairs, tfidf_weights(d, min_df, max_df_share))
+
+
 def _minhash_coefficients(n_hashes: int, seed: int) -> list[tuple[int, int]]:
     """(a, b) pairs of the universal hash family h -> (a * h + b) mod p."""
     import numpy as np
@@ -275,10 +280,10 @@ def with_zscores(df: DataFrame, group_col: str, scores: dict[str, str]) -> DataF
         for z, v in scores.items()])
 
 
-def placebo_pairs(filings: DataFrame, seed: int = 7) -> DataFrame:
-    """Re-pair each company's filings in a seeded random order: each filing
-    gets the previous filing of that order as its placebo prior."""
-    w = Window.partitionBy("cik").orderBy(seeded_hash(seed, F.col("filing_id")), "filing_id")
+def placebo_pairs(filings: DataFrame, order: Column) -> DataFrame:
+    """Re-pair each company's filings in another order: each filing gets the
+    previous filing of that order as its placebo prior."""
+    w = Window.partitionBy("cik").orderBy(order, "filing_id")
     return (filings.withColumn("prior_filing_id", F.lag("filing_id").over(w))
             .where(F.col("prior_filing_id").isNotNull())
             .select("filing_id", "prior_filing_id", "cik"))
@@ -286,13 +291,10 @@ def placebo_pairs(filings: DataFrame, seed: int = 7) -> DataFrame:
 
 def placebo_drift(d: DriftInputs, seed: int = 7) -> DataFrame:
     """TF-IDF section drift over seeded random re-pairings of each company's filings."""
-    pairs = placebo_pairs(d.filings, seed)
-    spairs = fl.section_pairs(d.kept, pairs)
-    agg = _pair_aggregate(_pair_terms(spairs, tfidf_weights(d), "w"))
-    out = spairs.select(*PAIR_KEY, "prior_filing_id").join(agg, PAIR_KEY, "left")
-    return out.select(*PAIR_KEY, F.col("prior_filing_id").alias("placebo_prior_filing_id"),
-                      _cosine_drift(F.col("s1"), F.col("s2"), F.col("dot")).alias("placebo_drift"))
-
+    pairs = placebo_pairs(d.filings, seeded_hash(seed, F.col("filing_id")))
+    drift = cosine_drift(fl.section_pairs(d.kept, pairs), tfidf_weights(d))
+    return drift.select(*PAIR_KEY, F.col("prior_filing_id").alias("placebo_prior_filing_id"),
+                        F.col("drift").alias("placebo_drift"))
 
 
 def section_embeddings(d: DriftInputs, vector_size: int = 64, min_count: int = 5, seed: int = 42,

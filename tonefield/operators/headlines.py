@@ -41,6 +41,11 @@ def annotate_rows(rows: DataFrame) -> DataFrame:
     return out.withColumn("reject_reason", reason)
 
 
+def kept_headline_rows(raw: DataFrame) -> DataFrame:
+    """Kept headlines with every column, including the time of their arrival."""
+    return annotate_headlines(raw).where(F.col("reject_reason").isNull())
+
+
 def kept_headlines(raw: DataFrame) -> DataFrame:
     """The clean headline table: rows of ``annotate_headlines`` without a reason."""
     return annotate_headlines(raw).where(F.col("reject_reason").isNull()).select(*HEADLINE_COLUMNS)

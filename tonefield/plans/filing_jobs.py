@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tonefield.operators import drift as dr
 from tonefield.operators import filings as fl
 from tonefield.operators.joins import asof_latest, next_after, range_join
 from tonefield.operators.ordering import equal_tiles, lowest_percent_ranks
+from tonefield.operators.portfolio import market_model
 from tonefield.plans import inputs
 from tonefield.plans.headline_jobs import weekly_sentiment_panel
 from tonefield.plans.insider_jobs import clean_trades
@@ -136,34 +138,86 @@ def drift_zscore_rank(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("filing_id", "z_drift", "pct_rank", F.when(n > 0, total / n).alias("ensemble"))
 
 
-def _forward_returns(spark: SparkSession, root: str, filings: DataFrame, horizon: int = 63) -> DataFrame:
-    """(filing_id, fwd_return): close ``horizon`` trading rows after the first
-    trade date after the filed date, over that base close, minus one."""
-    prices = inputs.prices(spark, root)
+def forward_returns(filings: DataFrame, ticker_cik: DataFrame, prices: DataFrame, horizon: int = 63,
+                    shifts: tuple[int, ...] = (0,)) -> DataFrame:
+    """(filing_id, shift, fwd_return): close ``horizon`` trading rows after the first
+    trade date after the filed date moved by ``shift`` days, over that base close, minus one."""
     idx = prices.withColumn("i", F.row_number().over(Window.partitionBy("ticker").orderBy("trade_date")))
-    f = filings.join(inputs.ticker_to_cik(spark, root), "cik").withColumn("_fd", utc_date(F.col("filed_at")))
-    base = next_after(f.select("filing_id", "ticker", "_fd"), idx, ["ticker"], "_fd", "trade_date",
+    f = (filings.join(ticker_cik, "cik").withColumn("shift", F.explode(F.array(*map(F.lit, shifts))))
+         .withColumn("_fd", F.date_add(utc_date(F.col("filed_at")), F.col("shift"))))
+    base = next_after(f.select("filing_id", "shift", "ticker", "_fd"), idx, ["ticker"], "_fd", "trade_date",
                       ["close", "i"], strict=True)
     end = idx.select("ticker", (F.col("i") - horizon).alias("i"), F.col("close").alias("end_close"))
     return (base.join(end, ["ticker", "i"])
-            .select("filing_id", (F.col("end_close") / F.col("close") - 1).alias("fwd_return")))
+            .select("filing_id", "shift", (F.col("end_close") / F.col("close") - 1).alias("fwd_return")))
 
 
-def drift_quintile_returns(spark: SparkSession, root: str) -> DataFrame:
-    d = _inputs(spark, root)
-    rows = _weighted(d).join(d.filings.select("filing_id", "cik", "filed_at"), "filing_id")
+def _by_quintile(rows: DataFrame, returns: DataFrame, groups: list[str], keys: list[str]) -> DataFrame:
+    """Returns of drift quintiles, sorted within ``groups`` and each quarter of filing, and
+    as quintile 0 the fifth less the first."""
+    groups = [*groups, "quarter"]
     rows = rows.withColumn("quarter", quarter_label(utc_date(F.col("filed_at"))))
-    rows = equal_tiles(rows, ["quarter"], "drift_weighted", "filing_id", 5, "quintile")
-    with_ret = rows.join(_forward_returns(spark, root, rows.select("filing_id", "cik", "filed_at")), "filing_id")
-    q = with_ret.groupBy("quarter", "quintile").agg(F.count(F.lit(1)).alias("n"),
-                                                    F.avg("fwd_return").alias("mean_return"))
-    spread = q.groupBy("quarter").agg(
+    rows = equal_tiles(rows, groups, "drift", "filing_id", 5, "quintile")
+    q = rows.join(returns, keys).groupBy(*groups, "quintile").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("fwd_return").alias("mean_return"))
+    spread = q.groupBy(*groups).agg(
         (F.max(F.when(F.col("quintile") == 5, F.col("mean_return")))
          - F.max(F.when(F.col("quintile") == 1, F.col("mean_return")))).alias("mean_return"))
-    spread = spread.select("quarter", F.lit(0).alias("quintile"), F.lit(None).cast("long").alias("n"),
-                           "mean_return")
-    return q.select("quarter", F.col("quintile").cast("int"), "n", "mean_return").unionByName(
-        spread.withColumn("quintile", F.col("quintile").cast("int")))
+    spread = spread.select(*groups, F.lit(0).alias("quintile"), F.lit(None).cast("long").alias("n"), "mean_return")
+    return q.select(*groups, F.col("quintile").cast("int"), "n", "mean_return").unionByName(spread)
+
+
+def drift_quintile_returns(spark: SparkSession, root: str) -> DataFrame:
+    d = _inputs(spark, root)
+    rows = _weighted(d).join(d.filings.select("filing_id", "cik", "filed_at"), "filing_id").withColumnRenamed("drift_weighted", "drift")
+    returns = forward_returns(d.filings, inputs.ticker_to_cik(spark, root), inputs.prices(spark, root)).drop("shift")
+    return _by_quintile(rows, returns, [], ["filing_id"])
+
+
+def drift_null_tests(spark: SparkSession, root: str, out_dir: str | None = None, year: int = 365,
+                     unchanged: float = 0.9) -> DataFrame:
+    """The drift sort beside six versions of it that should earn nothing, or the same.
+
+    The returns start a year earlier or later, filings meet a wrong filing or a wrong section,
+    only unchanged texts take part, or drift is measured against texts of equal length.  All
+    tests share the cleaned sections, their term weights and one sort.  The quarterly spreads
+    are written below ``out_dir``."""
+    d = _inputs(spark, root)
+    weights = cut_lineage(dr.tfidf_weights(d))
+    actual = cut_lineage(dr.section_weighted_drift(dr.cosine_drift(d.section_pairs, weights)))
+    shuffled = dr.placebo_pairs(d.filings, F.md5(F.col("filing_id").cast("string")))
+    current, prior = (d.kept.select(*[F.col(c).alias(prefix + c) for c in ("filing_id", "section", "section_id")])
+                      for prefix in ("cur_", "prior_"))
+    mismatched = (d.pairs.select("filing_id", "prior_filing_id")
+                  .join(current.where("cur_section = 'mdna'"), F.col("filing_id") == F.col("cur_filing_id"))
+                  .join(prior.where("prior_section = 'risk_factors'"), "prior_filing_id")
+                  .select("filing_id", F.lit("mdna").alias("section"), "prior_filing_id", "cur_section_id", "prior_section_id"))
+    same_text = dr.count_measures(d).where((F.col("section") == "mdna") & (F.col("jaccard") >= unchanged)).select("filing_id")
+    drift = F.col("drift_weighted").alias("drift")
+    tests = {
+        "actual": (0, actual.select("filing_id", drift)),
+        "returns_earlier": (-year, actual.select("filing_id", drift)),
+        "returns_later": (year, actual.select("filing_id", drift)),
+        "order_shuffle": (0, dr.section_weighted_drift(dr.cosine_drift(fl.section_pairs(d.kept, shuffled), weights)).select("filing_id", drift)),
+        "section_mismatch": (0, dr.cosine_drift(mismatched, weights).select("filing_id", "drift")),
+        "unchanged_text": (0, actual.join(same_text, "filing_id", "left_semi").select("filing_id", drift)),
+        "length_adjusted": (0, dr.length_decile_baseline(actual, dr.readability(d)).select(
+            "filing_id", F.col("drift_vs_decile").alias("drift"))),
+    }
+    rows = None
+    for name, (shift, values) in tests.items():
+        part = values.select(F.lit(name).alias("test"), F.lit(shift).alias("shift"), "filing_id", "drift")
+        rows = part if rows is None else rows.unionByName(part)
+    rows = rows.join(d.filings.select("filing_id", "cik", "filed_at"), "filing_id")
+    returns = forward_returns(d.filings, inputs.ticker_to_cik(spark, root), inputs.prices(spark, root), shifts=(0, -year, year))
+    spreads = _by_quintile(rows, returns, ["test"], ["filing_id", "shift"]).where("quintile = 0 and mean_return is not null")
+    path = os.path.join(out_dir or new_output_dir(spark, "drift-null-tests"), "runs", uuid.uuid4().hex[:12])
+    write_table(spreads.select("test", "quarter", F.col("mean_return").alias("spread")), path)
+    found = spark.read.parquet(path).groupBy("test").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("spread").alias("mean_spread"), F.stddev_samp("spread").alias("sd"))
+    t_stat = F.when(F.col("sd") > 0, F.col("mean_spread") / (F.col("sd") / F.sqrt("n")))
+    return spark.createDataFrame([(name,) for name in tests], "test string").join(found, "test", "left").select(
+        "test", F.coalesce("n", F.lit(0)).cast("long").alias("n_quarters"), "mean_spread", t_stat.alias("t_stat"))
 
 
 def factor_alpha(spark: SparkSession, root: str) -> DataFrame:
@@ -173,18 +227,7 @@ def factor_alpha(spark: SparkSession, root: str) -> DataFrame:
     firm_q = prices.groupBy("ticker", "quarter").agg(
         (F.max_by("close", "trade_date") / F.min_by("close", "trade_date") - 1).alias("r"))
     x = firm_q.groupBy("quarter").agg(F.avg("r").alias("x"))
-    xy = y.join(x, "quarter").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    s = xy.agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
-               F.var_pop("x").alias("vx"), F.covar_pop("x", "y").alias("cxy"), F.var_pop("y").alias("vy"))
-    n = F.col("n")
-    beta = F.col("cxy") / F.col("vx")
-    alpha = F.col("my") - beta * F.col("mx")
-    ssr = n * (F.col("vy") - beta * F.col("cxy"))
-    s2 = ssr / (n - 2)
-    se_alpha = F.sqrt(s2 * (F.lit(1.0) / n + F.col("mx") * F.col("mx") / (n * F.col("vx"))))
-    ok = (n >= 3) & (F.col("vx") > 0)
-    return s.select(n.cast("long").alias("n"), F.when(ok, alpha).alias("alpha"), F.when(ok, beta).alias("beta"),
-                    F.when(ok & (se_alpha > 0), alpha / se_alpha).alias("alpha_t"))
+    return market_model(y.join(x, "quarter"), "y", "x", [])
 
 
 def placebo_order_shuffle(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
