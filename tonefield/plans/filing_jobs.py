@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tonefield.functions.scalar import quarter_label, utc_date, utc_midnight
 from tonefield.operators import drift as dr
 from tonefield.operators import filings as fl
+from tonefield.operators.edit_distance import edit_drift
 from tonefield.operators.joins import asof_latest, next_after, range_join
 from tonefield.operators.ordering import equal_tiles, lowest_percent_ranks
 from tonefield.operators.portfolio import market_model
@@ -63,6 +64,11 @@ def change_ratio_drift(spark: SparkSession, root: str) -> DataFrame:
     return dr.count_measures(_inputs(spark, root)).select("filing_id", "section", "added", "deleted", "change_ratio")
 
 
+def edit_distance_drift(spark: SparkSession, root: str) -> DataFrame:
+    d = _inputs(spark, root)
+    return edit_drift(d.kept, d.pairs)
+
+
 def dictionary_category_deltas(spark: SparkSession, root: str) -> DataFrame:
     return dr.category_deltas(_inputs(spark, root), inputs.lexicon(spark, root))
 

@@ -37,6 +37,11 @@ def hmm_state_recovery_metrics(spark: SparkSession, root: str) -> DataFrame:
     return hmm.state_recovery_metrics(hmm.smoothed_posterior(hmm.posteriors(panel)), panel)
 
 
+def divergence_residual_hmm_comparison(spark: SparkSession, root: str) -> DataFrame:
+    panel = _panel(spark, root)
+    return recovery.residual_comparison(panel, hmm.smoothed_posterior(hmm.posteriors(panel)))
+
+
 def hmm_cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     panel = _panel(spark, root)
     metrics = hmm.state_recovery_metrics(hmm.smoothed_posterior(hmm.posteriors(panel)), panel)
