@@ -172,8 +172,12 @@ def _posterior_group(m: TwoStateModel):
 
 def posteriors(panel: DataFrame, m: TwoStateModel = FIXED_MODEL) -> DataFrame:
     """Per panel row: filtered and smoothed P(state 1), log-likelihood increment."""
-    e = with_emissions(panel, m).select("entity_id", "t", "le0", "le1")
-    return e.groupBy("entity_id").applyInPandas(_posterior_group(m), POSTERIOR_SCHEMA)
+    return posteriors_of_emissions(with_emissions(panel, m).select("entity_id", "t", "le0", "le1"), m)
+
+
+def posteriors_of_emissions(emissions: DataFrame, m: TwoStateModel = FIXED_MODEL) -> DataFrame:
+    """``posteriors`` from rows that hold their log-emissions ``le0`` and ``le1``."""
+    return emissions.groupBy("entity_id").applyInPandas(_posterior_group(m), POSTERIOR_SCHEMA)
 
 
 def entropy_of(p: Column) -> Column:

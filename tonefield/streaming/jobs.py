@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tonefield.functions.scalar import utc_date, utc_midnight, week_start
@@ -53,7 +54,8 @@ def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file
     return spark.readStream.schema(schema).options(**limit).parquet(source_dir)
 
 
-def _await(query) -> None:
+def await_end(query: StreamingQuery) -> None:
+    """Wait until a query has taken all available input; raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -80,18 +82,23 @@ def weekly_sentiment_stream(spark: SparkSession, source_dir: str, paths: StreamP
     timely = (rows.where(~late)
               .withWatermark("published_at", f"{late_days + 1} days")
               .dropDuplicatesWithinWatermark(["doc_id"]))
-    scored = score_documents(timely, default_scorers(lexicon)[:1])
-    weekly = (scored.groupBy("ticker", F.window("published_at", WEEK, WEEK, TUESDAY_OFFSET).alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_docs"), F.avg("lexicon_score").alias("lexicon_mean"))
-              .select("ticker", utc_date(F.col("w.start")).alias("week_start"), "n_docs", "lexicon_mean"))
     log = ChangeLog(paths.table("weekly"))
-    main = (weekly.writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id: log.write_batch(df, batch_id))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # A large lexicon is joined by window functions, which only a finished batch allows.
+        scored = score_documents(batch, default_scorers(lexicon)[:1])
+        log.write_batch(scored.groupBy("ticker", week_start(utc_date(F.col("published_at"))).alias("week_start")).agg(
+            F.count(F.lit(1)).alias("n_docs"), F.sum("lexicon_score").alias("lexicon_sum")), batch_id)
+
+    main = (timely.writeStream.foreachBatch(count)
             .option("checkpointLocation", os.path.join(paths.checkpoint, "weekly"))
             .trigger(availableNow=True).start())
-    _await(side)
-    _await(main)
-    return log.latest(spark, ["ticker", "week_start"])
+    await_end(side)
+    await_end(main)
+    if not log.exists(spark):
+        return spark.createDataFrame([], "ticker string, week_start date, n_docs long, lexicon_mean double")
+    return (log.read_all(spark).groupBy("ticker", "week_start").agg(
+        F.sum("n_docs").alias("n_docs"), (F.sum("lexicon_sum") / F.sum("n_docs")).alias("lexicon_mean")))
 
 
 # ---------------------------------------------------------------- cluster alerts
@@ -117,7 +124,7 @@ def cluster_alert_stream(spark: SparkSession, source_dir: str, paths: StreamPath
          .foreachBatch(lambda df, batch_id: log.write_batch(df, batch_id))
          .option("checkpointLocation", os.path.join(paths.checkpoint, "alerts"))
          .trigger(availableNow=True).start())
-    _await(q)
+    await_end(q)
     if not log.exists(spark):
         return spark.createDataFrame([], "cik long, direction string, week_start date, n_insiders long, "
                                          "n_trades long, first_trade_date date, last_trade_date date")
@@ -175,7 +182,7 @@ def online_posterior_stream(spark: SparkSession, source_dir: str, paths: StreamP
     q = (out.writeStream.format("parquet").option("path", paths.table("filtered"))
          .option("checkpointLocation", os.path.join(paths.checkpoint, "filtered"))
          .outputMode("append").trigger(availableNow=True).start())
-    _await(q)
+    await_end(q)
     return spark.read.schema(FILTER_OUTPUT).parquet(paths.table("filtered"))
 
 
@@ -210,7 +217,7 @@ def incremental_scoring_stream(spark: SparkSession, source_dir: str, paths: Stre
     q = (file_stream(spark, source_dir, schemas.HEADLINES, files_per_batch).writeStream
          .foreachBatch(upsert).option("checkpointLocation", os.path.join(paths.checkpoint, "master"))
          .trigger(availableNow=True).start())
-    _await(q)
+    await_end(q)
     if not master.exists(spark):
         return spark.createDataFrame([], MASTER_SCHEMA)
     return master.latest(spark, ["doc_id"], ["ingested_at"]).select(*cols)
