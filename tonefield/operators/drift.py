@@ -297,23 +297,23 @@ def placebo_drift(d: DriftInputs, seed: int = 7) -> DataFrame:
                         F.col("drift").alias("placebo_drift"))
 
 
-def section_embeddings(d: DriftInputs, vector_size: int = 64, min_count: int = 5, seed: int = 42,
-                       num_partitions: int | None = None) -> DataFrame:
-    """(section_id, filing_id, section, emb): the mean word vector of each
-    kept section under a Word2Vec model trained on all kept sections.
+def section_embeddings(d: DriftInputs, vector_size: int = 128, seed: int = 42) -> DataFrame:
+    """(section_id, filing_id, section, emb): a random projection of each kept section's
+    TF-IDF vector, which keeps the angles between sections.
 
-    Training runs ``num_partitions`` parallel tasks (default: the session's
-    default parallelism) and ships only the vocabulary's vectors, whose size
-    is set by the vocabulary and ``vector_size``, not by the corpus."""
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
+    A term adds its weight to each component with a sign that a hash of the term gives, so no
+    vocabulary is trained or sent around.  Weights are summed as whole numbers: the result is
+    the same however the rows are spread."""
+    hashes = [F.xxhash64(F.lit(seed + k), "term") for k in range(-(-vector_size // 64))]
+    weighted = tfidf_weights(d).select("section_id", F.round(F.col("w") * (1 << 20)).cast("long").alias("w"),
+                                       *[h.alias(f"_h{k}") for k, h in enumerate(hashes)])
 
-    parts = num_partitions or d.tokens.sparkSession.sparkContext.defaultParallelism
-    w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, numPartitions=parts,
-                   inputCol="tokens", outputCol="_vec")
-    model = w2v.fit(d.tokens.select("tokens"))
-    return model.transform(d.tokens).select("section_id", "filing_id", "section",
-                                            vector_to_array(F.col("_vec")).alias("emb"))
+    def component(i: int) -> Column:
+        bit = F.shiftrightunsigned(f"_h{i // 64}", i % 64).bitwiseAND(F.lit(1))
+        return F.sum(F.when(bit == 1, F.col("w")).otherwise(-F.col("w")))
+    sums = weighted.groupBy("section_id").agg(*[component(i).alias(f"_c{i}") for i in range(vector_size)])
+    vectors = sums.select("section_id", F.array(*[F.col(f"_c{i}").cast("double") for i in range(vector_size)]).alias("emb"))
+    return d.kept.select("section_id", "filing_id", "section").join(vectors, "section_id")
 
 
 def filing_embeddings(sections: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
@@ -338,10 +338,10 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def embedding_drift(d: DriftInputs, vector_size: int = 64, min_count: int = 5, seed: int = 42) -> DataFrame:
+def embedding_drift(d: DriftInputs, vector_size: int = 128, seed: int = 42) -> DataFrame:
     """Per comparable pair: 1 - cosine of the section-weighted mean embeddings
     of the filing and its prior comparable filing (null when either has none)."""
-    emb = filing_embeddings(section_embeddings(d, vector_size, min_count, seed))
+    emb = filing_embeddings(section_embeddings(d, vector_size, seed))
     prior = emb.select(F.col("filing_id").alias("prior_filing_id"), F.col("emb").alias("prior_emb"))
     pairs = (d.pairs.select("filing_id", "prior_filing_id", "cik", "fiscal_year", "fiscal_quarter")
              .join(emb, "filing_id", "left").join(prior, "prior_filing_id", "left"))

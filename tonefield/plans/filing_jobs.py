@@ -100,14 +100,19 @@ def length_decile_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 def residualized_drift(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares residual of filing drift on log length, sector and year indicators."""
+    d = _inputs(spark, root)
+    return drift_residuals(_weighted(d), dr.readability(d), inputs.firms(spark, root))
+
+
+def drift_residuals(weighted: DataFrame, readability: DataFrame, firms: DataFrame) -> DataFrame:
+    """(filing_id, fitted, residual) of weighted drift, for filings with all regressors."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    d = _inputs(spark, root)
-    read = dr.readability(d).select("filing_id", "cik", "fiscal_year", "log_size")
-    rows = (_weighted(d).join(read, "filing_id")
-            .join(inputs.firms(spark, root).select("cik", "sector"), "cik", "left")
+    read = readability.select("filing_id", "cik", "fiscal_year", "log_size")
+    rows = (weighted.join(read, "filing_id")
+            .join(firms.select("cik", "sector"), "cik", "left")
             .withColumn("sector", F.coalesce("sector", F.lit("unknown")))
             .withColumn("year", F.col("fiscal_year").cast("string"))
             .where(F.col("drift_weighted").isNotNull() & F.col("log_size").isNotNull()
@@ -241,12 +246,15 @@ def placebo_order_shuffle(spark: SparkSession, root: str, seed: int = 7) -> Data
 
 
 def events_between_filings(spark: SparkSession, root: str) -> DataFrame:
-    pairs = _inputs(spark, root).pairs
-    events = read_raw(spark, root, "corp_events").select("cik", "event_date", "item_code")
+    return events_between(_inputs(spark, root).pairs, read_raw(spark, root, "corp_events"))
+
+
+def events_between(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """(filing_id, item_code, n): events after the prior comparable filing, up to the filing."""
     left = pairs.select("filing_id", "cik", "filed_at", "prior_filed_at")
     lo = F.date_add(utc_date(F.col("prior_filed_at")), 1)
     hi = utc_date(F.col("filed_at"))
-    matched = range_join(left, events, ["cik"], lo, hi, "event_date")
+    matched = range_join(left, events.select("cik", "event_date", "item_code"), ["cik"], lo, hi, "event_date")
     return (matched.groupBy("filing_id", F.coalesce("item_code", F.lit("none")).alias("item_code"))
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -316,6 +324,5 @@ def asof_filing_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embedding_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Per filing with a prior comparable: 1 - cosine of section-weighted mean
-    Word2Vec embeddings (model trained on all kept sections)."""
+    """Per filing with a prior comparable: 1 - cosine of section-weighted mean embeddings."""
     return dr.embedding_drift(_inputs(spark, root))
