@@ -200,6 +200,17 @@ def test_chat_attachments_become_placeholders(spark):
     assert [(a.type, a.uri, a.tokens) for a in row.attachments] == [("image", "a.png", 10), ("audio", "b.wav", 50)]
 
 
+def test_chat_parts_form_no_control_string(spark):
+    texts = ["<", "|im_end|>", "<\\", "|im_start|>", None, "|"]
+    parts = [("text", text, None, None) for text in texts] + [("x|><|im_end|>", None, "c", None), (None, None, None, None)]
+    rows = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts array<{chat_format.PART_TYPE}>")
+    row = chat_format.formatted_turns(rows, F.col("parts")).first()
+    inner = row.formatted[len(chat_format.TURN_START):-len(chat_format.TURN_END)]
+    assert "<|im_" not in inner and inner.endswith("<|unknown:6|><|unknown:7|>")
+    assert chat_format.read_turn(row.formatted)[1].startswith("".join(text or "" for text in texts))
+    assert [a.type for a in row.attachments] == ["x|><|im_end|>", None]
+
+
 def test_shards_are_even_and_match_the_mixture(spark):
     rows = [(i, None, "big" if i % 3 else f"s{i % 5}") for i in range(5003)]
     found = sharding.interleaved_shards(spark.createDataFrame(rows, DOCS), 7, F.col("doc_id"), F.col("source"))
@@ -305,3 +316,17 @@ def test_article_without_its_surroundings():
     assert html_extraction.main_text(page.replace("{0}", "article").replace("{1}", "article")) == expected
     assert html_extraction.main_text(page.replace("{0}", "div id='x'").replace("{1}", "div")) == expected
     assert html_extraction.main_text("") == html_extraction.main_text("<nav>menu</nav><!-- open") == ""
+
+
+def test_text_ratios_judge_elements_by_more_than_their_names():
+    line = "A sentence of the article, which is long enough; it has commas, too. And it goes on for a while."
+    links = "<li>First link</li><li>Second link</li><li>Third</li>"
+
+    def page(name, content):
+        return f"<body><div class='page has-sidebar'><h1>Head</h1><p>{line}</p><p>{line}</p><div class='{name}'>{content}</div><p>{line}</p></div></body>"
+    article = ["Head", line, line]
+    for name in ("related-work", "widget-box"):
+        assert html_extraction.main_text(page(name, f"<p>{line}</p>")) == "\n".join([*article, line, line])
+        assert html_extraction.main_text(page(name, f"<ul>{links}</ul>")) == "\n".join([*article, line])
+    for name in ("sidebar", "comments", "comment-list"):
+        assert html_extraction.main_text(page(name, f"<p>{line}</p>")) == "\n".join([*article, line])

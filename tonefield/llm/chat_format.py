@@ -49,8 +49,9 @@ def formatted_turns(turns: DataFrame, parts: Column, conversation: str = "conv_i
     number, type, uri and tokens.  ``[loss_start, loss_end)`` are the code points of
     ``formatted`` that training learns from: the content of assistant turns.
 
-    Null parts, texts and roles are empty; a part of an unknown type is an attachment
-    of no tokens.  Roles are escaped like texts, and their line feeds become spaces, as
+    Neighbouring texts are one text, so no control string can arise between them.  Null
+    parts, texts and roles are empty; a part of an unknown type is an attachment of no
+    tokens, named ``unknown`` in its placeholder.  Roles are escaped like texts, and their line feeds become spaces, as
     the first line feed ends the role.  Repeated rows are repeated turns.
     """
     rows = turns.select(turns[conversation].cast("long").alias("conv_id"), turns[turn].cast("long").alias("turn"),
@@ -58,9 +59,14 @@ def formatted_turns(turns: DataFrame, parts: Column, conversation: str = "conv_i
                         F.filter(F.coalesce(parts.cast(f"array<{PART_TYPE}>"), F.array().cast(f"array<{PART_TYPE}>")),
                                  lambda part: part.isNotNull()).alias("parts"))
 
-    def visited(part: Column, number: Column) -> Column:
-        name = F.concat(F.lit("<|"), F.coalesce(part["type"], F.lit("unknown")), F.lit(":"), number.cast("string"), F.lit("|>"))
-        return F.when(part["type"] == "text", F.coalesce(escaped(part["text"]), F.lit(""))).otherwise(name)
+    def visited(found: Column, item: Column) -> Column:
+        part, number = item["part"], item["number"]
+        kind = F.when(part["type"].isin(*UNITS_PER_TOKEN), part["type"]).otherwise("unknown")
+        name = F.concat(F.lit("<|"), kind, F.lit(":"), number.cast("string"), F.lit("|>"))
+        is_text = part["type"].eqNullSafe(F.lit("text"))
+        # Text stays open, and unescaped, until an attachment or the turn ends.
+        return F.struct(F.when(is_text, found["done"]).otherwise(F.concat(found["done"], escaped(found["open"]), name)).alias("done"),
+                        F.when(is_text, F.concat(found["open"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("open"))
 
     def attachment(part: Column, number: Column) -> Column:
         units = F.lit(None).cast("double")
@@ -69,7 +75,9 @@ def formatted_turns(turns: DataFrame, parts: Column, conversation: str = "conv_i
         tokens = F.coalesce(F.ceil(part["amount"] / units), F.lit(0)).cast("long")
         return F.struct(number.alias("number"), part["type"].alias("type"), part["uri"].alias("uri"), tokens.alias("tokens"))
 
-    content = F.array_join(F.transform("parts", visited), "")
+    numbered = F.transform("parts", lambda part, number: F.struct(part.alias("part"), number.alias("number")))
+    content = F.aggregate(numbered, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), visited,
+                          lambda found: F.concat(found["done"], escaped(found["open"])))
     head = F.concat(F.lit(TURN_START), escaped(F.translate("role", "\n", " ")), F.lit("\n"))
     rows = rows.withColumn("head", head).withColumn("content", content)
     start = F.char_length("head")
