@@ -297,15 +297,16 @@ def placebo_drift(d: DriftInputs, seed: int = 7) -> DataFrame:
                         F.col("drift").alias("placebo_drift"))
 
 
-def section_embeddings(d: DriftInputs, vector_size: int = 128, seed: int = 42) -> DataFrame:
+def section_embeddings(d: DriftInputs, vector_size: int = 128, min_count: int = 5, seed: int = 42) -> DataFrame:
     """(section_id, filing_id, section, emb): a random projection of each kept section's
-    TF-IDF vector, which keeps the angles between sections.
+    TF-IDF vector, which keeps the angles between sections.  Terms of fewer than ``min_count``
+    sections are left out.
 
     A term adds its weight to each component with a sign that a hash of the term gives, so no
     vocabulary is trained or sent around.  Weights are summed as whole numbers: the result is
     the same however the rows are spread."""
     hashes = [F.xxhash64(F.lit(seed + k), "term") for k in range(-(-vector_size // 64))]
-    weighted = tfidf_weights(d).select("section_id", F.round(F.col("w") * (1 << 20)).cast("long").alias("w"),
+    weighted = tfidf_weights(d, min_count).select("section_id", F.round(F.col("w") * (1 << 20)).cast("long").alias("w"),
                                        *[h.alias(f"_h{k}") for k, h in enumerate(hashes)])
 
     def component(i: int) -> Column:
@@ -338,10 +339,10 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def embedding_drift(d: DriftInputs, vector_size: int = 128, seed: int = 42) -> DataFrame:
+def embedding_drift(d: DriftInputs, vector_size: int = 128, min_count: int = 5, seed: int = 42) -> DataFrame:
     """Per comparable pair: 1 - cosine of the section-weighted mean embeddings
     of the filing and its prior comparable filing (null when either has none)."""
-    emb = filing_embeddings(section_embeddings(d, vector_size, seed))
+    emb = filing_embeddings(section_embeddings(d, vector_size, min_count, seed))
     prior = emb.select(F.col("filing_id").alias("prior_filing_id"), F.col("emb").alias("prior_emb"))
     pairs = (d.pairs.select("filing_id", "prior_filing_id", "cik", "fiscal_year", "fiscal_quarter")
              .join(emb, "filing_id", "left").join(prior, "prior_filing_id", "left"))
