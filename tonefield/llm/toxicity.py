@@ -24,9 +24,9 @@ from tonefield.llm.running_totals import seeded_place
 from tonefield.llm.scratch import Scratch
 from tonefield.llm.texts import utf8
 
-# Training samples about so many labelled texts of each class by a hash of the text;
-# up to this number it uses all of them.
-SAMPLE_ROWS = 8000
+# Training samples about so many different labelled texts of each class by a hash of the
+# text; up to this number it uses all of them.
+SAMPLE_TEXTS = 8000
 BASE_BYTES, OWN_BYTES = 4096, 2048
 # A characteristic word follows at least MIN_CONTEXTS different words in its class,
 # and this many times more than in the other class.  Copies of one text add no
@@ -63,15 +63,16 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
 def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit dictionaries and calibration to labelled texts (label 1: toxic, 0: ordinary).
 
-    Uses about ``SAMPLE_ROWS`` rows of each class at most.  Rows with another or no label
-    are ignored.  Without texts of both classes every score is 0.
+    Uses about ``SAMPLE_TEXTS`` texts of each class at most, and repeated ones once.  Rows
+    with another or no label are ignored.  Without texts of both classes every score is 0.
     """
     scratch = Scratch(labelled.sparkSession, "toxicity")
     rows = labelled.select(utf8(labelled[text_col]).alias("text"), labelled[label_col].cast("int").alias("toxic"))
     rows = rows.where("toxic in (0, 1)")
-    sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, SAMPLE_ROWS / max(sizes.get(1, 0), 1)).otherwise(SAMPLE_ROWS / max(sizes.get(0, 0), 1))
-    sample = scratch.store(rows.where(seeded_place(17, "text") < share), "sample")
+    texts = rows.select("toxic", F.xxhash64("text").alias("text")).distinct()
+    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, SAMPLE_TEXTS / max(sizes.get(1, 0), 1)).otherwise(SAMPLE_TEXTS / max(sizes.get(0, 0), 1))
+    sample = scratch.store(rows.where(seeded_place(17, "text") < share).distinct(), "sample")
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(FRAME, FRAME, None)
