@@ -296,6 +296,27 @@ def test_passages_are_found_in_either_case(spark):
     assert {r.doc_id: r.item_ids for r in found.collect()} == {1: [5], 2: []}
 
 
+def test_items_of_few_words_reject_nothing_and_many_blocks_find_the_same(spark, monkeypatch):
+    texts = made_up_texts(60, 21)
+    items = [(i, " ".join(text.split()[:12])) for i, text in enumerate(texts[:40])] + [(98, texts[50].split()[0]), (99, "the the the")]
+    docs = spark.createDataFrame([(i, f"the {text} the the the") for i, text in enumerate(texts)], "doc_id long, text string")
+    for size in (2000, 7):
+        monkeypatch.setattr(decontamination, "PASSAGES_PER_BLOCK", size)
+        found = decontamination.contaminated_documents(docs, spark.createDataFrame(items, "item_id long, text string"))
+        assert {r.doc_id: r.item_ids for r in found.collect()} == {i: [i] if i < 40 else [] for i in range(60)}
+
+
+def test_toxicity_trains_on_each_text_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 30)
+    monkeypatch.setattr(toxicity.Scratch, "store", lambda self, df, name, store=Scratch.store: kept.append((name, store(self, df, name))) or kept[-1][1])
+    rows = [(text, i % 2) for i, text in enumerate(made_up_texts(400, 5))]
+    copies = spark.createDataFrame(rows, "text string, toxic int").join(spark.range(50), F.lit(True)).drop("id")
+    toxicity.train_toxicity(copies)
+    sampled = dict(kept)["sample"]
+    assert sampled.count() == sampled.distinct().count() and 30 < sampled.count() < 90
+
+
 def test_common_subsequence_by_table():
     pick = random.Random(3)
     for _ in range(50):

@@ -40,6 +40,8 @@ MIN_COSINE = 0.5
 COPIED, PARAPHRASED, ANSWER_SHARE = 0.8, 0.6, 0.8
 ANSWER_WORDS = 8
 CHUNK_WORDS = 60_000
+# An item of fewer different words says too little: any text may hold it.
+TELLING_WORDS = 3
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -47,18 +49,20 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str =
     """``doc_id, contaminated, item_ids`` for every row of ``docs``.
 
     ``item_ids`` lists the benchmark items found in the whole text, sorted; it is empty
-    for a clean document.  Letters of all alphabets match in either case.  Null, empty and blank texts are clean,
-    items without words are found nowhere, and without items all documents are clean.
+    for a clean document.  Letters of all alphabets match in either case.  Null, empty and
+    blank texts are clean, items of fewer than three different words are found nowhere, and
+    without items all documents are clean.
     Repeated rows each get their answer; other columns are ignored.
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), _lowered(docs[text_col]).alias("text"))
     items = benchmark.select(benchmark[item_col].cast("long").alias("item_id"), _lowered(benchmark[item_text_col]).alias("text"))
     passages = items.mapInArrow(_cut, "item_id long, text binary").distinct()
     blocks = max(1, -(-passages.count() // PASSAGES_PER_BLOCK))
-    found = rows.withColumn("item_ids", F.array().cast("array<long>"))
-    for block in range(blocks):
-        own = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found = found.mapInArrow(_searcher(latent_space(own, rows)), "doc_id long, text binary, item_ids array<long>")
+    words = passages.select(F.explode(F.split(F.col("text").cast("string"), " ")).alias("word")).distinct()
+    total, holding = _document_counts(rows, {row.word.encode() for row in words.collect()})
+    spaces = [latent_space(passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), total, holding)
+              for block in range(blocks)]
+    found = rows.mapInArrow(_searcher(spaces), "doc_id long, item_ids array<long>")
     ids = F.array_sort(F.array_distinct("item_ids"))
     return found.select("doc_id", (F.size("item_ids") > 0).alias("contaminated"), ids.alias("item_ids"))
 
@@ -74,7 +78,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = text.split()
             # The last passage keeps its full length by starting earlier.
             last = max(0, len(words) - PASSAGE_WORDS)
-            for start in [*range(0, last, PASSAGE_WORDS // 2), last] if words else []:
+            for start in [*range(0, last, PASSAGE_WORDS // 2), last] if len(set(words)) >= TELLING_WORDS else []:
                 ids.append(item)
                 texts.append(b" ".join(words[start:start + PASSAGE_WORDS]))
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.binary())], ["item_id", "text"])
@@ -93,15 +97,14 @@ class LatentSpace:
     marked: np.ndarray  # the passage of each mark
 
 
-def latent_space(passages: DataFrame, docs: DataFrame) -> LatentSpace:
-    """Fit the space to one block of passages; term weights come from all documents."""
+def latent_space(passages: DataFrame, total: int, holding: dict[bytes, int]) -> LatentSpace:
+    """Fit the space to one block of passages; terms weigh by how many of ``total`` documents hold them."""
     found = passages.orderBy("item_id", "text").collect()
     items, words = [row["item_id"] for row in found], [bytes(row["text"]).split() for row in found]
     terms = {word: i for i, word in enumerate(sorted({w for passage in words for w in passage}))}
     if not terms:
         return LatentSpace({}, np.zeros((1, 1), np.float32), [], [], np.zeros((0, 1), np.float32), *np.zeros((2, 0), int))
-    total, holding = _document_counts(docs, terms)
-    weight = np.log((total + 1) / (holding + 1)) + 0.1
+    weight = np.log((total + 1) / (np.array([holding.get(word, 0) for word in terms], float) + 1)) + 0.1
     size = min(DIMENSIONS, len(words), len(terms))
     basis = np.random.default_rng(3).standard_normal((len(terms), min(size + EXTRA, len(terms))))
     for _ in range(POWER_STEPS):
@@ -124,9 +127,6 @@ def _marks(passages: list[list[bytes]], terms: dict[bytes, int], weight: np.ndar
     found = set()
     for passage, words in enumerate(passages):
         at = np.array([terms[w] for w in words])
-        if len(at) == 1:
-            found.add((-1 - int(at[0]), passage))
-            continue
         spoilt = len(at) - math.ceil(PARAPHRASED * len(at))
         rarest = np.argsort(-(weight[at[:-1]] + weight[at[1:]]), kind="stable")[:spoilt + 1]
         found.update((int(number), passage) for number in _pair_numbers(at, len(terms))[rarest])
@@ -135,23 +135,23 @@ def _marks(passages: list[list[bytes]], terms: dict[bytes, int], weight: np.ndar
 
 
 def _pair_numbers(places: np.ndarray, terms: int) -> np.ndarray:
-    """A number for each two neighbouring words; a word alone has the negative -1 - place."""
+    """A number for each two neighbouring words."""
     return places[:-1].astype(np.int64) * (terms + 1) + places[1:]
 
 
-def _document_counts(docs: DataFrame, terms: dict[bytes, int]) -> tuple[int, np.ndarray]:
-    """The number of documents, and of those that hold each term."""
+def _document_counts(docs: DataFrame, words: set[bytes]) -> tuple[int, dict[bytes, int]]:
+    """The number of documents, and of those that hold each of the benchmark's words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holding, own = Counter(), terms.keys()
+        holding = Counter()
         for batch in batches:
-            holding[-1] += batch.num_rows
+            holding[b""] += batch.num_rows
             for text in batch["text"]:
-                holding.update(own & set(text.as_py().split()))
-        places = [terms.get(word, -1) for word in holding]
-        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), pa.array(holding.values(), pa.int64())], ["term", "n"])
+                holding.update(words.intersection(text.as_py().split()))
+        yield pa.RecordBatch.from_arrays([pa.array(holding, pa.binary()), pa.array(holding.values(), pa.int64())], ["word", "n"])
 
-    counts = dict(docs.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n")).collect())
-    return counts.pop(-1, 0), np.array([counts.get(i, 0) for i in range(len(terms))], float)
+    found = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    counts = {bytes(row.word): row.n for row in found}
+    return counts.pop(b"", 0), counts
 
 
 def _gram_product(passages: DataFrame, terms: dict[bytes, int], weight: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -176,22 +176,22 @@ def _gram_product(passages: DataFrame, terms: dict[bytes, int], weight: np.ndarr
     return out
 
 
-def _searcher(space: LatentSpace):
+def _searcher(spaces: list[LatentSpace]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch["item_ids"].to_pylist()
+            found: list[list[int]] = [[] for _ in range(batch.num_rows)]
             chunk, size = [], 0
             for row, text in enumerate(batch["text"]):
                 words = text.as_py().split()
-                if words and space.terms:
+                if words:
                     chunk.append((row, words))
                     size += len(words)
                 if size >= CHUNK_WORDS or row == batch.num_rows - 1:
-                    for at, item in _matches(space, chunk):
-                        found[at].append(item)
+                    for space in spaces:
+                        for at, item in _matches(space, chunk) if space.terms else ():
+                            found[at].append(item)
                     chunk, size = [], 0
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], pa.array(found, pa.list_(pa.int64()))],
-                                             ["doc_id", "text", "item_ids"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "item_ids"])
     return search
 
 
@@ -231,15 +231,12 @@ def _matches(space: LatentSpace, chunk: list[tuple[int, list[bytes]]]) -> Iterat
 
 def _marked_places(space: LatentSpace, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """``(place, words, passage)`` wherever a mark of a passage stands."""
-    kinds = [(_pair_numbers(places, len(space.terms)), 2)]
-    if space.marks[0] < 0:
-        kinds.append((-1 - places.astype(np.int64), 1))
-    for numbers, size in kinds:
-        low = np.searchsorted(space.marks, numbers)
-        at = np.flatnonzero(space.marks[np.minimum(low, len(space.marks) - 1)] == numbers)
-        for place, begin, end in zip(at.tolist(), low[at].tolist(), np.searchsorted(space.marks, numbers[at], "right").tolist()):
-            for passage in space.marked[begin:end].tolist():
-                yield place, size, passage
+    numbers = _pair_numbers(places, len(space.terms))
+    low = np.searchsorted(space.marks, numbers)
+    at = np.flatnonzero(space.marks[np.minimum(low, len(space.marks) - 1)] == numbers)
+    for place, begin, end in zip(at.tolist(), low[at].tolist(), np.searchsorted(space.marks, numbers[at], "right").tolist()):
+        for passage in space.marked[begin:end].tolist():
+            yield place, 2, passage
 
 
 def _near_windows(space: LatentSpace, sums: np.ndarray, owner: np.ndarray,
