@@ -317,6 +317,18 @@ def test_toxicity_trains_on_each_text_once(spark, monkeypatch):
     assert sampled.count() == sampled.distinct().count() and 30 < sampled.count() < 90
 
 
+def test_toxicity_samples_different_texts_by_the_labels_of_their_ids(spark, monkeypatch):
+    texts = made_up_texts(300, 9)
+    docs = spark.createDataFrame([(i if i != 7 else None, texts[i % 300]) for i in range(900)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, [0, 1, None, 2][i % 4], 1) for i in range(800)], "doc_id long, toxic int, text int")
+    expected = {(texts[i % 300].encode(), i % 4) for i in range(800) if i % 4 < 2 and i != 7}
+    found = [(bytes(r.text), r.toxic) for r in toxicity.labelled_sample(docs, labels).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 30)
+    some = [(bytes(r.text), r.toxic) for r in toxicity.labelled_sample(docs, labels).collect()]
+    assert 30 < len(some) < 90 and set(some) < expected
+
+
 def test_common_subsequence_by_table():
     pick = random.Random(3)
     for _ in range(50):

@@ -78,8 +78,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
     """Dictionaries and calibration from the labelled documents of four folds."""
-    labels = read(spark, root, "labels").where("doc_id is not null").select("doc_id", "toxic").distinct()
-    return toxicity.train_toxicity(docs.where(fold() != TOXICITY_FOLD).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train_toxicity(toxicity.labelled_sample(docs.where(fold() != TOXICITY_FOLD), read(spark, root, "labels")))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonefield.llm.running_totals import seeded_place
@@ -60,6 +60,27 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
                     model, "doc_id").mapInArrow(_weigher(model), "doc_id long, score double, predicted int")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    label_col: str = "toxic") -> DataFrame:
+    """``text, toxic``: about ``SAMPLE_TEXTS`` different texts of each class, by the labels of their ids.
+
+    Only ids and checksums of texts meet the labels; texts are read for the chosen ids alone.
+    Rows without an id, and labels other than 0 and 1, are ignored."""
+    scratch = Scratch(docs.sparkSession, "toxicity-sample")
+    ids = docs.select(F.col(id_col).alias("id"), F.xxhash64(utf8(docs[text_col])).alias("text"))
+    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    different = scratch.store(ids.join(marked, "id").groupBy("text", "toxic").agg(F.min("id").alias("id")), "different")
+    chosen = different.where(seeded_place(23, "text") < _share(different)).select("id", "toxic")
+    texts = docs.select(F.col(id_col).alias("id"), utf8(docs[text_col]).alias("text"))
+    return scratch.store(texts.join(F.broadcast(chosen), "id").select("text", "toxic"), "texts")
+
+
+def _share(texts: DataFrame) -> Column:
+    """The share of different texts of a row's class that makes up the sample."""
+    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    return F.when(F.col("toxic") == 1, SAMPLE_TEXTS / max(sizes.get(1, 0), 1)).otherwise(SAMPLE_TEXTS / max(sizes.get(0, 0), 1))
+
+
 def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit dictionaries and calibration to labelled texts (label 1: toxic, 0: ordinary).
 
@@ -70,9 +91,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     rows = labelled.select(utf8(labelled[text_col]).alias("text"), labelled[label_col].cast("int").alias("toxic"))
     rows = rows.where("toxic in (0, 1)")
     texts = rows.select("toxic", F.xxhash64("text").alias("text")).distinct()
-    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, SAMPLE_TEXTS / max(sizes.get(1, 0), 1)).otherwise(SAMPLE_TEXTS / max(sizes.get(0, 0), 1))
-    sample = scratch.store(rows.where(seeded_place(17, "text") < share).distinct(), "sample")
+    sample = scratch.store(rows.where(seeded_place(17, "text") < _share(texts)).distinct(), "sample")
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(FRAME, FRAME, None)
