@@ -16,7 +16,7 @@ from tonefield.operators import features as feat
 from tonefield.operators.headlines import stratified_split
 from tonefield.plans import inputs
 from tonefield.session import work_dir
-from tonefield.sources.tables import path_exists
+from tonefield.sources.tables import path_exists, read_raw
 
 METHOD_SCORES = {"lexicon": "lexicon_score", "dictionary": "dict_score"}
 
@@ -53,8 +53,12 @@ def approx_weekly_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_model_dir(spark: SparkSession, root: str) -> str:
-    """Where the classifier of a table folder is stored (below the shared work folder)."""
-    tag = hashlib.md5(os.path.abspath(root).encode()).hexdigest()[:12]
+    """Where the classifier of a table folder is stored (below the shared work folder).
+
+    The name follows from the labelled headlines, so changed ones get a model of their own."""
+    row = F.shiftrightunsigned(F.xxhash64("doc_id", "sentence", "label"), 32)
+    state = read_raw(spark, root, "headlines").agg(F.count(F.lit(1)), F.sum(row)).first()
+    tag = hashlib.md5(f"{os.path.abspath(root)} {tuple(state)}".encode()).hexdigest()[:12]
     return os.path.join(work_dir(spark), "models", f"text_classifier_{tag}")
 
 
@@ -74,15 +78,20 @@ def train_text_classifier(spark: SparkSession, root: str, model_dir: str | None
 
 
 def ensure_model(spark: SparkSession, root: str, model_dir: str | None = None) -> str:
-    """Reuse the stored classifier of ``root`` or train and store one."""
-    model_dir = model_dir or default_model_dir(spark, root)
-    if not path_exists(spark, os.path.join(model_dir, "metadata")):
-        clf.train(_train_docs(spark, root), model_dir)
-    return model_dir
+    """The folder of a stored classifier.
+
+    A folder that is given must hold one, else this raises ``FileNotFoundError``.  Without a
+    folder, the classifier of the present headlines is reused, or trained and stored."""
+    own_dir = model_dir or default_model_dir(spark, root)
+    if not path_exists(spark, os.path.join(own_dir, "metadata")):
+        if model_dir:
+            raise FileNotFoundError(f"no classifier is stored in {model_dir}; train one first")
+        clf.train(_train_docs(spark, root), own_dir)
+    return own_dir
 
 
 def classifier_scores(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Score every kept headline with the stored classifier (trained first if none is stored)."""
+    """Score every kept headline with the stored classifier; one in ``model_dir`` is never trained here."""
     scorer = clf.ClassifierScorer(spark, ensure_model(spark, root, model_dir))
     docs = inputs.headlines(spark, root).select("doc_id", "text_clean")
     return scorer.transform(docs).select("doc_id", "logreg_score", "logreg_label")
