@@ -16,12 +16,12 @@ from tonefield.operators.quality import QualityError
 from tonefield.plans import signal_jobs
 from tonefield.sources.schemas import RAW_TABLES
 
-MONDAY = dt.date(2024, 1, 2)  # a Tuesday, as weeks start
+FIRST_WEEK = dt.date(2024, 1, 2)  # weeks start on Tuesdays
 NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def week(i: int) -> dt.date:
-    return MONDAY + dt.timedelta(weeks=i)
+    return FIRST_WEEK + dt.timedelta(weeks=i)
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,7 @@ def test_records_of_short_histories_take_the_mean_of_their_sector(spark):
         expected = {3: mean, 4: None}.get(cik, smoothed[cik, start])
         assert r.p_concealing == (None if expected is None else pytest.approx(expected)) and r.cold_start == (cik in (3, 4))
         assert r.uncertainty == (None if expected is None else pytest.approx(math.sqrt(expected * (1 - expected))))
-        t = (start - MONDAY).days // 7
+        t = (start - FIRST_WEEK).days // 7
         assert r.channels == ["do"] * (t % 2) + ["say"] * int(t % 3 > 0) and r.trade_ids == [t] * (t % 2) and r.post_reform
     assert len({(r.model_version, r.computed_at) for r in found.values()}) == 1
 
