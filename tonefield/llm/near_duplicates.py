@@ -34,6 +34,8 @@ MANTISSA_BITS = 10
 ESTIMATE_MARGIN = 0.1
 # Members of a bucket are compared in blocks of about so many shingles.
 BLOCK_SHINGLES = 400_000
+# A set that more than one in so many rows share is joined by broadcast; there are fewer such sets.
+HOT_SHARE = 1000
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -53,10 +55,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), utf8(docs[text_col]).alias("text"))
     sketches = scratch.store(texts.mapInArrow(_sketcher(shingle_words), _SKETCH), "sketches")
-    equal = (sketches.where("n_shingles > 0").groupBy("n_shingles", "set_sum", "set_mix")
-             .agg(F.min("doc_id").alias("node")))
-    rows = sketches.select("doc_id", "n_shingles", "set_sum", "set_mix").join(
-        equal, ["n_shingles", "set_sum", "set_mix"], "left")
+    same = ["n_shingles", "set_sum", "set_mix"]
+    equal = scratch.store(sketches.where("n_shingles > 0").groupBy(same).agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies")), "equal-sets")
+    hot = equal.where(F.col("copies") * HOT_SHARE > sketches.count())
+    rows = _joined(sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_sum")).alias("set_sum"),
+                                   "set_mix"), equal.drop("copies"), same, hot)
     members = scratch.store(rows.select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id")).alias("node")),
         "members")
@@ -65,10 +69,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = _links(texts, nodes, members, shingle_words, percent, scratch)
     found = connected_components(links, scratch)
     component = F.coalesce("b", "node")
-    return members.join(found.withColumnRenamed("a", "node"), "node", "left").select(
+    return _joined(members, found.withColumnRenamed("a", "node"), ["node"], hot).select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def _joined(rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """Left join of rows to a table that has each key once.
+
+    Rows with one of the ``hot`` keys, fewer than HOT_SHARE in number, stay in their
+    partitions, as do those with a null in a key, which match nothing.  So a key that many
+    rows share never meets in one task.
+    """
+    keyed = F.lit(True)
+    for key in keys:
+        keyed = keyed & F.col(key).isNotNull()
+    rows, unmatched = rows.where(keyed), rows.where(~keyed)
+    hot = F.broadcast(hot.select(keys).distinct())
+    few = F.broadcast(table.join(hot, keys, "left_semi"))
+    return rows.join(hot, keys, "left_anti").join(table, keys, "left").unionByName(
+        rows.join(hot, keys, "left_semi").join(few, keys, "left")).unionByName(unmatched, allowMissingColumns=True)
+
+
 def _links(texts: DataFrame, nodes: DataFrame, members: DataFrame, shingle_words: int, percent: int,
            scratch: Scratch) -> DataFrame:
     """Confirmed links ``(a, b)`` that connect every pair of similar nodes."""
