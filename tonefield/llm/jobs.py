@@ -43,7 +43,8 @@ def edited_token_counts(docs: DataFrame, edits: Column, vocabulary: str | None =
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     edited = token_counts.edited_trees(token_counts.token_trees(docs, path), edits, path)
-    return edited.select("doc_id", "n_tokens", F.char_length("text").cast("long").alias("n_chars"), "n_chars_encoded")
+    return edited.select("doc_id", "n_tokens_before", "n_tokens", F.char_length("text").cast("long").alias("n_chars"),
+                         "n_chars_encoded")
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

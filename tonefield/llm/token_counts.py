@@ -80,6 +80,23 @@ class SegmentTree:
                 node += 1
         return node - self.leaves, start
 
+    def replace(self, first: int, last: int, chars: list[int], tokens: list[int]) -> None:
+        """Put other runs in the place of those from ``first`` to ``last``.
+
+        Only the sums above them change, unless there are more runs than before.
+        """
+        if len(chars) > last - first + 1:
+            old = range(self.leaves, 2 * self.leaves)
+            kept = [[i for i in own if self.chars[i]] for own in (old[:first], old[last + 1:])]
+            self.__init__(*([sums[i] for i in kept[0]] + new + [sums[i] for i in kept[1]]
+                            for sums, new in ((self.chars, chars), (self.tokens, tokens))))
+            return
+        for run in range(first, last + 1):
+            at = run - first
+            new = (chars[at], tokens[at]) if at < len(chars) else (0, 0)
+            if new[0] or self.chars[self.leaves + run]:
+                self.set(run, *new)
+
     def set(self, run: int, chars: int, tokens: int) -> None:
         node = run + self.leaves
         self.chars[node], self.tokens[node] = chars, tokens
@@ -112,7 +129,8 @@ def apply_edit(text: str, tree: SegmentTree, start: int, stop: int, replacement:
     change = len(new) - size
     first, begin = tree.find(min(max(0, start - LOOKAHEAD), max(size - 1, 0)))
     last, end = first, begin + tree.chars[tree.leaves + first]  # ``end``: where the old run ``last`` ended
-    pieces, at, tokens = SPLIT.finditer(new, begin), begin, 0
+    pieces, at = SPLIT.finditer(new, begin), begin
+    chars, tokens = [0], [0]
     while True:
         while last + 1 < tree.leaves and (end < stop or end + change < at):
             last += 1
@@ -120,12 +138,17 @@ def apply_edit(text: str, tree: SegmentTree, start: int, stop: int, replacement:
         if end >= stop and end + change == at:
             break  # an old boundary behind the edit: all that follows is split as before
         piece = next(pieces)
-        tokens += lengths[piece[0]]
+        if chars[-1] >= RUN_CHARS:
+            chars.append(0)
+            tokens.append(0)
+        chars[-1] += len(piece[0])
+        tokens[-1] += lengths[piece[0]]
         at = piece.end()
-    for run in range(first + 1, last + 1):
-        if tree.chars[tree.leaves + run]:
-            tree.set(run, 0, 0)
-    tree.set(first, at - begin, tokens)
+    if len(chars) > 1 and chars[-1] < RUN_CHARS:  # a short rest stays with the run before it
+        rest = chars.pop(), tokens.pop()
+        chars[-1] += rest[0]
+        tokens[-1] += rest[1]
+    tree.replace(first, last, chars, tokens)
     return new, at - begin
 
 
@@ -151,8 +174,8 @@ def token_trees(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_c
 
 
 def edited_trees(trees: DataFrame, edits: Column, vocabulary: str) -> DataFrame:
-    """The table of ``token_trees`` after edits, with ``n_chars_encoded``: the characters
-    that were encoded anew for them.
+    """The table of ``token_trees`` after edits, with ``n_tokens_before``, the tokens before
+    them, and ``n_chars_encoded``, the characters that were encoded anew for them.
 
     ``edits`` holds the edits of a row as EDIT_TYPE.  They are applied in their order;
     positions are code points of the text as it then stands, cut to its length.  A null
@@ -165,9 +188,10 @@ def edited_trees(trees: DataFrame, edits: Column, vocabulary: str) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = TokenLengths(shared.value)
         for batch in batches:
-            texts, found, encoded = [], [], []
+            texts, found, before, encoded = [], [], [], []
             for text, chars, tokens, own in zip(*(batch[c] for c in ("text", "tree_chars", "tree_tokens", "edits"))):
                 text, tree, count = text.as_py(), SegmentTree.from_sums(chars.as_py(), tokens.as_py()), 0
+                before.append(tree.tokens[1])
                 for edit in filter(None, own.as_py() or []):
                     start = edit["start"] or 0
                     stop = start if edit["stop"] is None else edit["stop"]
@@ -177,10 +201,11 @@ def edited_trees(trees: DataFrame, edits: Column, vocabulary: str) -> DataFrame:
                 found.append(tree)
                 encoded.append(count)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(texts, pa.string()), *_columns(found), pa.array(encoded, pa.int64())],
-                ["doc_id", "text", "n_tokens", "tree_chars", "tree_tokens", "n_chars_encoded"])
+                [batch["doc_id"], pa.array(texts, pa.string()), *_columns(found), pa.array(before, pa.int64()),
+                 pa.array(encoded, pa.int64())],
+                ["doc_id", "text", "n_tokens", "tree_chars", "tree_tokens", "n_tokens_before", "n_chars_encoded"])
 
-    return rows.mapInArrow(update, _TREES + ", n_chars_encoded long")
+    return rows.mapInArrow(update, _TREES + ", n_tokens_before long, n_chars_encoded long")
 
 
 _TREES = "doc_id long, text string, n_tokens long, tree_chars array<int>, tree_tokens array<int>"
