@@ -11,6 +11,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,8 +75,9 @@ def test_components_of_chains_and_stars(spark):
     assert {(r.a, r.b) for r in found} == {(i, 0) for i in range(1, 21)} | {(i, 90) for i in [*range(91, 99), 100]} | {(51, 50)}
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_match_all_pairs(spark, size):
+@pytest.mark.parametrize("size, hot_share", [(2, 60), (5, 1000)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, size, hot_share):
+    monkeypatch.setattr(near_duplicates, "HOT_SHARE", hot_share)  # 60: only texts that occur thrice are hot
     pick, texts = random.Random(4), made_up_texts(60)
     for text in texts[:25]:  # copies of copies, each with a few words changed
         for _ in range(3):
@@ -83,7 +85,7 @@ def test_near_duplicates_match_all_pairs(spark, size):
             words[pick.randrange(len(words))] = "changed"
             text = " ".join(words[pick.randint(0, 2):])
             texts.append(text)
-    texts += [texts[0].upper(), None, "", "short", "Short"]
+    texts += [texts[0].upper(), None, "", "short", "Short", *["a common text"] * 4]
     sets = []
     for text in texts:
         words = (text or "").lower().split()
@@ -136,6 +138,21 @@ def test_forward_recursion_sums_over_all_paths():
     assert hidden_markov.expected_counts(model, sequences) == pytest.approx(counts)
 
 
+def test_pieces_of_long_texts_count_as_wholes(monkeypatch):
+    rng = np.random.default_rng(4)
+    model = hidden_markov.Model(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 6, 3))
+    sequences = [rng.integers(0, 6, n).astype(np.uint16) for n in (47, 21, 20, 8, 7, 1)]
+    counts, values = hidden_markov.expected_counts(model, sequences), hidden_markov.log_likelihoods(model, sequences)
+    monkeypatch.setattr(hidden_markov, "PIECE", 7)
+    monkeypatch.setattr(hidden_markov, "GROUP_TOKENS", 30)
+    assert hidden_markov.log_likelihoods(model, sequences) == pytest.approx(values)
+    batch = pa.RecordBatch.from_pydict({"classes": [s.tobytes() for s in sequences]})
+    cells = next(hidden_markov._counter(model)(iter([batch])))
+    found = np.zeros(counts.size)
+    found[cells["cell"].to_numpy()] = cells["amount"].to_numpy()
+    assert found.reshape(counts.shape) == pytest.approx(counts)
+
+
 def test_language_model_beats_unigrams_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     scores = hidden_markov.score_texts(docs, F.col("doc_id") % 5 != 1).where("held_out")
@@ -157,6 +174,19 @@ def test_edited_counts_equal_a_new_encoding(vocabulary):
             assert tree.chars[1] == len(text)
 
 
+def test_a_large_insertion_is_split_for_later_edits(vocabulary):
+    with open(vocabulary, "rb") as file:
+        lengths = token_counts.TokenLengths(file.read())
+    text = "some words " * 100
+    tree = token_counts.build_tree(text, lengths)
+    text, encoded = token_counts.apply_edit(text, tree, 500, 500, "more of them " * 5000, lengths)
+    assert encoded >= 65_000
+    for start in (10, 30_000, 65_900):
+        text, encoded = token_counts.apply_edit(text, tree, start, start + 1, "x", lengths)
+        assert encoded < 3 * token_counts.RUN_CHARS
+        assert tree.tokens[1] == len(lengths.encoding.encode_ordinary(text))
+
+
 def test_quality_measures_and_cascade(spark):
     repeated = "one two three four five six one two three four five end"
     rows = [(0, repeated), (1, "a line\nb\na line\n\n"), (2, "é# <b> " * 20), (3, made_up_texts(1)[0])]

@@ -31,10 +31,10 @@ OWN_CLASSES = 1500  # the most frequent words, one class each
 ENDING_CLASSES = 1500  # all other words, by a hash of their last bytes
 ENDING_BYTES = 3
 CLASSES = 1 + OWN_CLASSES + ENDING_CLASSES  # class 0 is the end mark
-# Training visits disjoint parts of the training documents, one update after each.
+# Training first visits disjoint parts of the training documents, one update after each.
 TRAINING_PARTS = 8
 BLOCK_BYTES = 14 << 20  # text that shares one word list
-PIECE = 1024  # tokens of a longer text that are trained on as one sequence
+PIECE = 4096  # tokens of a longer text that are worked through in one go, beside its other pieces
 GROUP_TOKENS = 120_000  # tokens whose state probabilities are held at once
 
 
@@ -193,35 +193,41 @@ class Model:
 def train(sequences: DataFrame, class_tokens: np.ndarray, parts: int = TRAINING_PARTS) -> Model:
     """Baum-Welch over all sequences.
 
-    Every update adds up expected counts over the partitions of one part of the
-    corpus; earlier parts keep a decaying weight.  Each sequence is visited once.
+    Every update adds up expected counts over partitions.  The first updates each visit one
+    part of the corpus, and earlier parts keep a decaying weight.  The last visits all
+    sequences with the model so found, and each counts in full.
     """
     model, counts = Model.first(class_tokens), None
     for part in range(parts):
-        own = sequences.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part).select("classes")
-        cells = own.mapInArrow(_counter(model), "cell int, amount double").groupBy("cell").agg(F.sum("amount")).collect()
-        if not cells:
-            continue
-        new = np.zeros(len(model.start) * (1 + len(model.start) + len(class_tokens)))
-        at, amount = zip(*cells)
-        new[list(at)] = amount
+        new = _total_counts(model, sequences.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part))
         counts = new if counts is None else 0.5 * counts + new
-        model = Model.from_counts(counts.reshape(len(model.start), -1), class_tokens)
-    return model
+        model = Model.from_counts(counts, class_tokens)
+    return Model.from_counts(_total_counts(model, sequences), class_tokens)
+
+
+def _total_counts(model: Model, sequences: DataFrame) -> np.ndarray:
+    """Expected counts over a table of sequences."""
+    cells = (sequences.select("classes").mapInArrow(_counter(model), "cell int, amount double")
+             .groupBy("cell").agg(F.sum("amount").alias("amount")).toPandas())
+    states = len(model.start)
+    total = np.zeros(states * (1 + states + model.emit.shape[1]))
+    total[cells["cell"].to_numpy(int)] = cells["amount"]
+    return total.reshape(states, -1)
 
 
 def _counter(model: Model):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            pieces = []
-            for text in batch["classes"]:
-                own = np.frombuffer(text.as_py(), np.uint16)
-                pieces += [own[i:i + PIECE] for i in range(0, len(own), PIECE)]
-            pieces.sort(key=len, reverse=True)
-            sizes = np.cumsum([len(p) for p in pieces])
-            for group in np.unique(sizes // GROUP_TOKENS):
-                found = expected_counts(model, [pieces[i] for i in np.flatnonzero(sizes // GROUP_TOKENS == group)])
+            if not batch.num_rows:
+                continue
+            pieces, before, after = pieces_in_context(
+                model, [np.frombuffer(text.as_py(), np.uint16) for text in batch["classes"]])
+            order = np.argsort([-len(p) for p in pieces], kind="stable")
+            groups = np.cumsum([len(pieces[i]) for i in order]) // GROUP_TOKENS
+            for group in np.unique(groups):
+                own = order[groups == group]
+                found = expected_counts(model, [pieces[i] for i in own], before[own], after[own])
                 total = found if total is None else total + found
         if total is not None:
             cell = np.flatnonzero(total)
@@ -238,41 +244,129 @@ def _by_time(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return symbols, np.concatenate([[0], np.cumsum(np.bincount(time))])
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """Expected starts, moves and emissions by state, from sequences sorted by falling length."""
+def expected_counts(model: Model, sequences: list[np.ndarray], before: np.ndarray | None = None,
+                    after: np.ndarray | None = None) -> np.ndarray:
+    """Expected starts, moves and emissions by state, from sequences sorted by falling length.
+
+    For pieces of longer sequences, ``before`` and ``after`` are their context as
+    ``pieces_in_context`` gives it.
+    """
     symbols, starts = _by_time(sequences)
     states, emit = len(model.start), model.emit.T[symbols]
+    before = np.zeros((len(sequences), states)) if before is None else before
+    opening = ~before.any(axis=1)
     forward, scale = np.empty_like(emit), np.empty(len(symbols))
     for t in range(len(starts) - 1):
         now = slice(starts[t], starts[t + 1])
         n = now.stop - now.start
-        came = model.start if t == 0 else forward[starts[t - 1]:starts[t - 1] + n] @ model.move
+        came = (np.where(opening[:, None], model.start, before @ model.move) if t == 0
+                else forward[starts[t - 1]:starts[t - 1] + n] @ model.move)
         value = came * emit[now]
         scale[now] = value.sum(axis=1)
         forward[now] = value / scale[now, None]
     backward, moves = np.ones_like(emit), np.zeros((states, states))
-    for t in range(len(starts) - 3, -1, -1):
-        n = starts[t + 2] - starts[t + 1]
-        then = slice(starts[t + 1], starts[t + 2])
+    if after is not None:
+        lengths = np.array([len(s) for s in sequences])
+        last = starts[lengths - 1] + np.arange(len(sequences))
+        backward[last] = after / (forward[last] * after).sum(axis=1, keepdims=True)
+    for t in range(len(starts) - 2, -1, -1):
+        then = slice(starts[t], starts[t + 1])
+        n = then.stop - then.start
         ahead = emit[then] * backward[then] / scale[then, None]
-        moves += forward[starts[t]:starts[t] + n].T @ ahead
-        backward[starts[t]:starts[t] + n] = ahead @ model.move.T
+        if t == 0:
+            moves += before.T @ ahead
+        else:
+            moves += forward[starts[t - 1]:starts[t - 1] + n].T @ ahead
+            backward[starts[t - 1]:starts[t - 1] + n] = ahead @ model.move.T
     held = forward * backward
     emitted = np.stack([np.bincount(symbols, held[:, k], model.emit.shape[1]) for k in range(states)])
-    return np.concatenate([held[:starts[1]].sum(axis=0)[:, None], moves * model.move, emitted], axis=1)
+    return np.concatenate([held[:starts[1]][opening].sum(axis=0)[:, None], moves * model.move, emitted], axis=1)
 
 
-def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
-    """Natural log probability of each sequence, sorted by falling length."""
+def _forward(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability and distribution of the last state of each sequence, sorted
+    by falling length."""
     symbols, starts = _by_time(sequences)
     emit, total = np.ascontiguousarray(model.emit.T), np.zeros(len(sequences))
-    state = None
+    state = np.empty((len(sequences), len(model.start)))
     for t in range(len(starts) - 1):
         n = starts[t + 1] - starts[t]
         value = (model.start if t == 0 else state[:n] @ model.move) * emit[symbols[starts[t]:starts[t + 1]]]
         scale = value.sum(axis=1)
         total[:n] += np.log(scale)
-        state = value / scale[:, None]
+        state[:n] = value / scale[:, None]
+    return total, state
+
+
+def _passages(model: Model, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What each piece does to every state that may precede it: the distribution of the
+    last state, and the natural log probability of the piece."""
+    states, emit = len(model.start), np.ascontiguousarray(model.emit.T)
+    ends, logs = np.tile(np.eye(states), (len(pieces), 1, 1)), np.zeros((len(pieces), states))
+    order = np.argsort([-len(p) for p in pieces], kind="stable")
+    for own in np.array_split(order, -(-len(order) * PIECE // GROUP_TOKENS)):
+        symbols, starts = _by_time([pieces[i] for i in own])
+        end, log = ends[own], logs[own]
+        for t in range(len(starts) - 1):
+            n = starts[t + 1] - starts[t]
+            value = (end[:n].reshape(-1, states) @ model.move).reshape(n, states, states)
+            value *= emit[symbols[starts[t]:starts[t + 1]], None]
+            scale = value.sum(axis=2)
+            log[:n] += np.log(scale)
+            end[:n] = value / scale[:, :, None]
+        ends[own], logs[own] = end, log
+    return ends, logs
+
+
+def _later_pieces(sequences: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """All pieces but the first of each sequence, and where those of each sequence start."""
+    later = [[s[i:i + PIECE] for i in range(PIECE, len(s), PIECE)] for s in sequences]
+    return [piece for own in later for piece in own], np.cumsum([0, *map(len, later)])
+
+
+def pieces_in_context(model: Model, sequences: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Sequences in pieces of bounded length that still count as wholes.
+
+    Beside the pieces stand the distribution of the state before each, given what precedes
+    it (zeros at the start of a sequence), and the relative probability of what follows it,
+    by its last state.
+    """
+    long = sorted((s for s in sequences if len(s) > PIECE), key=len, reverse=True)
+    pieces = [s for s in sequences if len(s) <= PIECE]
+    before, after = [np.zeros((len(pieces), len(model.start)))], [np.ones((len(pieces), len(model.start)))]
+    if long:
+        later, starts = _later_pieces(long)
+        ends, logs = _passages(model, later)
+        weights = np.exp(logs - logs.max(axis=1, keepdims=True))
+        for text, state, lo, hi in zip(long, _forward(model, [s[:PIECE] for s in long])[1], starts, starts[1:]):
+            came, follows = [np.zeros_like(state)], [np.ones_like(state)]
+            for i in range(lo, hi):
+                came.append(state)
+                state = (state * weights[i]) @ ends[i]
+                state = state / state.sum()
+            for i in range(hi - 1, lo - 1, -1):
+                ahead = weights[i] * (ends[i] @ follows[-1])
+                follows.append(ahead / ahead.sum())
+            pieces += [text[:PIECE], *later[lo:hi]]
+            before.append(np.array(came))
+            after.append(np.array(follows[::-1]))
+    return pieces, np.concatenate(before), np.concatenate(after)
+
+
+def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
+    """Natural log probability of each sequence, sorted by falling length."""
+    total, states = _forward(model, [s[:PIECE] for s in sequences])
+    later, starts = _later_pieces(sequences)
+    if later:
+        ends, logs = _passages(model, later)
+        top = logs.max(axis=1)
+        weights = np.exp(logs - top[:, None])
+        for text in np.flatnonzero(np.diff(starts)):
+            state = states[text]
+            for i in range(starts[text], starts[text + 1]):
+                state = (state * weights[i]) @ ends[i]
+                total[text] += top[i] + np.log(state.sum())
+                state = state / state.sum()
     return total
 
 
