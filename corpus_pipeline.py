@@ -44,14 +44,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    mixed = mixing.mixed_repeats(docs, jobs.SOURCE_WEIGHTS, jobs.MAX_EPOCHS, F.col("doc_id"), F.col("source"),
+    mixed = mixing.mixed_repeats(docs, jobs.SOURCE_WEIGHTS, jobs.MAX_EPOCHS, _document_key(), F.col("source"),
                                  word_count(F.col("text")))
     return mixed.where("repeats > 0").select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their shard and their place in it."""
-    placed = sharding.interleaved_shards(docs, jobs.SHARDS, F.col("doc_id"), F.col("source"))
+    placed = sharding.interleaved_shards(docs, jobs.SHARDS, _document_key(), F.col("source"))
     return placed.select("row.*", "shard", "slot")
 
 
