@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonefield.functions.stats import correlation
 from tonefield.operators.ordering import value_positions
 
 LOG_2PI = math.log(2.0 * math.pi)
@@ -261,7 +262,7 @@ def concept_drift_trigger(post: DataFrame, min_history: int = 3, n_sd: float = 3
 
 def absorption_check(panel: DataFrame, post: DataFrame, r2_limit: float = 0.5, min_occupancy: float = 5.0) -> DataFrame:
     said = panel.where(F.col("s").isNotNull()).groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias("n_s"), F.corr("s", "x").alias("r"),
+        F.count(F.lit(1)).alias("n_s"), correlation(F.col("s"), F.col("x")).alias("r"),
         F.stddev_pop("s").alias("sd_s"), F.stddev_pop("x").alias("sd_x"))
     occ = post.groupBy("entity_id").agg(F.count(F.lit(1)).alias("T"), F.sum("p_smoothed").alias("occupancy_1"))
     j = occ.join(said, "entity_id", "left")

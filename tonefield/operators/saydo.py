@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonefield.functions.scalar import week_start
-from tonefield.functions.stats import normal_two_sided_p
+from tonefield.functions.stats import correlation, normal_two_sided_p
 from tonefield.functions.text import tokens
 from tonefield.operators.insider import CLUSTER_BONUS, ROLE_WEIGHTS
 from tonefield.operators.joins import broadcast_if_small, next_after
@@ -254,7 +254,7 @@ def residualized_divergence(say: DataFrame, do: DataFrame, covariates: DataFrame
     return j.select(
         "cik", "week_start", "say_z", "do_z", "say_resid", "do_resid",
         (F.col("say_resid") * F.col("do_resid")).alias("resid_product"),
-        F.when(n >= min_rows, F.corr("say_resid", "do_resid").over(roll)).alias("rolling_corr"),
+        F.when(n >= min_rows, correlation(F.col("say_resid"), F.col("do_resid"), roll)).alias("rolling_corr"),
         n.cast("int").alias("window_rows"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonefield.functions.scalar import simple_return, utc_date, week_start
-from tonefield.functions.stats import correlation_p_value
+from tonefield.functions.stats import correlation, correlation_p_value
 from tonefield.operators.ordering import average_ranks
 from tonefield.operators.quotes import weekly_closes
 from tonefield.session import cut_lineage
@@ -60,7 +60,7 @@ def sentiment_return_correlation(panel: DataFrame, methods: dict[str, str] | Non
     ranked = average_ranks(average_ranks(long, ["method"], "x", "rx"), ["method"], "y", "ry")
     stats = ranked.groupBy("method").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("x", "y").alias("_r"), F.corr("rx", "ry").alias("_rho"),
+        correlation(F.col("x"), F.col("y")).alias("_r"), correlation(F.col("rx"), F.col("ry")).alias("_rho"),
         F.stddev_pop("x").alias("_sx"), F.stddev_pop("y").alias("_sy"),
     )
     ok = (F.col("n") >= 3) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
