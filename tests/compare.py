@@ -45,3 +45,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
         assert x == y, (x, y)
+
+
+def plan_of(df) -> str:
+    """The physical plan of ``df`` as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
