@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tonefield.functions.scalar import score_label, week_start
-from tonefield.functions.text import clean, clean_python, tokens
+from tonefield.functions.text import clean, clean_batch, clean_python, tokens
 from tonefield.operators.headlines import business_days, nth_business_day
 
 # Made-up damaged headlines for the test: tabs, NBSP, ligature, full-width digits, diaeresis.
@@ -36,6 +38,16 @@ def test_clean_matches_python_rules(spark):
     assert clean_python("   ") == ""
 
 
+def test_long_texts_are_cleaned_one_at_a_time():
+    texts = pa.array(["Größe “quoted” \n" * 2000] * 100 + [None])
+    tracemalloc.start()
+    cleaned = clean_batch(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cleaned.to_pylist() == [clean_python(t) for t in texts.to_pylist()]
+    assert peak < 1.5 * cleaned.nbytes
+
+
 def test_tokens_break_at_combining_marks(spark):
     df = spark.createDataFrame([(clean_python("été a bc_d x2 1"),)], "t string")
     toks = df.select(tokens(F.col("t")).alias("k")).first().k
