@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import plan_of
 from tonefield.operators import drift
 from tonefield.sources import schemas
 
@@ -81,3 +82,13 @@ def test_embedding_drift_zero_for_identical_filings(spark):
     d = drift.DriftInputs(spark.createDataFrame(rows, schemas.FILING_SECTIONS))
     (row,) = drift.embedding_drift(d, vector_size=8, min_count=1, seed=3).collect()
     assert row.embedding_drift == pytest.approx(0.0, abs=1e-9)
+
+
+@pytest.mark.parametrize("measure", [drift.count_measures, drift.tfidf_drift, drift.minhash_drift])
+def test_terms_from_small_files_are_not_broadcast(spark, tmp_path, measure):
+    rows = [_filing(k, k, 2020 + k, "mdna", "the same words each year", dt.datetime(2021 + k, 2, 1)) for k in range(4)]
+    spark.createDataFrame(rows, schemas.FILING_SECTIONS).write.parquet(str(tmp_path / "sections"))
+    found = measure(drift.DriftInputs(spark.read.schema(schemas.FILING_SECTIONS).parquet(str(tmp_path / "sections"))))
+    plan = plan_of(found)
+    assert "SortMergeJoin [cur_section_id" in plan and "SortMergeJoin [prior_section_id" in plan
+    assert found.count() == 3
