@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from tests.compare import plan_of
 from tonefield.operators.lexicon import prepare_lexicon, score_with_dictionary, score_with_lexicon
 from tonefield.operators.scoring import with_tokens
 
@@ -55,3 +56,12 @@ def test_join_strategy_equals_map_strategy(spark, tiny):
     j = a.join(b, "doc_id").join(c, "doc_id").join(d, "doc_id")
     assert j.count() == docs.count()
     assert j.where(~F.col("a").eqNullSafe(F.col("b")) | ~F.col("c").eqNullSafe(F.col("d"))).count() == 0
+
+
+def test_a_filter_on_the_score_takes_the_tokens_once(spark):
+    lex = prepare_lexicon(spark.createDataFrame(LEXICON, "term string, kind string, value double, category string"))
+    docs = with_tokens(spark.range(3).selectExpr("id AS doc_id", "concat('not a gain ', id) AS text_clean"))
+    found = score_with_lexicon(docs, lex).where("lexicon_score < 0").select("doc_id", "lexicon_score")
+    tested = [line for line in plan_of(found).splitlines() if "Filter" in line]
+    assert len(tested) == 1 and tested[0].count("regexp_extract_all") == 1
+    assert found.count() == 3

@@ -48,8 +48,9 @@ def approx_deciles(scored: DataFrame, key: str = "ticker", value: str = "lexicon
                    accuracy: int = 10_000) -> DataFrame:
     """Approximate deciles 1..9 per key (rank error about 1 / accuracy) with exact n."""
     probs = [d / 10 for d in range(1, 10)]
-    g = scored.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, probs, accuracy).alias("q"))
+    # Both aggregates skip null values.  A filter on them would work out every score twice.
+    g = scored.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(value).alias("n"), F.percentile_approx(value, probs, accuracy).alias("q")).where("n > 0")
     return g.select(key, F.posexplode("q").alias("i", "value"), "n").select(
         key, (F.col("i") + 1).cast("int").alias("decile"), "n", "value")
 
