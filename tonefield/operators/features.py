@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tonefield.functions.scalar import month_label, utc_date
 from tonefield.functions.text import tokens, unigrams_and_bigrams
+from tonefield.session import cut_lineage
 
 
 def doc_terms(docs: DataFrame, terms: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -33,6 +34,19 @@ def term_stats(dt: DataFrame) -> DataFrame:
     return dt.groupBy("term").agg(F.sum("cnt").alias("corpus_count"), F.count(F.lit(1)).alias("doc_count"))
 
 
+def corpus_terms(docs: DataFrame) -> DataFrame:
+    """(term, corpus_count, doc_count) of documents with one row each.
+
+    Sorting the terms within their document shows which occurrence is its first, so no table of
+    documents and terms has to be grouped."""
+    tok = docs.select(tokens(F.col("text_clean")).alias("_tok"))
+    listed = tok.select(F.sort_array(unigrams_and_bigrams(F.col("_tok"))).alias("_terms"))
+    marked = F.transform("_terms", lambda term, i: F.struct(
+        term.alias("term"), F.get("_terms", i - 1).eqNullSafe(term).alias("again")))
+    return (listed.select(F.inline(marked)).groupBy("term")
+            .agg(F.count(F.lit(1)).alias("corpus_count"), F.count_if(~F.col("again")).alias("doc_count")))
+
+
 def top_terms(stats: DataFrame, k: int) -> DataFrame:
     """The k terms with the highest corpus count, ties by term (byte order), ranked from 1."""
     top = stats.orderBy(F.desc("corpus_count"), F.asc("term")).limit(k)
@@ -41,8 +55,7 @@ def top_terms(stats: DataFrame, k: int) -> DataFrame:
 
 
 def vocabulary_topk(docs: DataFrame, k: int = 10_000) -> DataFrame:
-    stats = term_stats(doc_terms(docs))
-    return top_terms(stats, k).select("term", "rank", "corpus_count", "doc_count")
+    return top_terms(corpus_terms(docs), k).select("term", "rank", "corpus_count", "doc_count")
 
 
 def smoothed_idf(n_docs: Column | int, df: Column) -> Column:
@@ -60,9 +73,20 @@ def tfidf_weights(dt: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
 
 
 def tfidf_features(docs: DataFrame, k: int = 10_000) -> DataFrame:
-    dt = doc_terms(docs)
-    vocab = top_terms(term_stats(dt), k)
-    return tfidf_weights(dt, vocab, docs.count())
+    """(doc_id, term, weight) over the top ``k`` terms, for documents with one row each.
+
+    The texts are dealt by document, so their many terms need not move between tasks.  Terms
+    outside the vocabulary are left out before the grouping; the others go by their rank."""
+    # The vocabulary is capped at k terms, so its broadcast size is bounded by k.
+    vocab = cut_lineage(top_terms(corpus_terms(docs), k))
+    dealt = docs.select("doc_id", "text_clean").repartition("doc_id")
+    tok = dealt.select("doc_id", tokens(F.col("text_clean")).alias("_tok"))
+    ranks = (tok.select("doc_id", F.explode(unigrams_and_bigrams(F.col("_tok"))).alias("word"))
+             .join(F.broadcast(vocab.select(F.col("term").alias("word"), F.col("rank").alias("term"))), "word"))
+    counts = ranks.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("cnt"))
+    weights = tfidf_weights(counts, vocab.select(F.col("rank").alias("term"), "doc_count"), docs.count())
+    names = F.broadcast(vocab.select(F.col("rank").alias("term"), F.col("term").alias("name")))
+    return weights.join(names, "term").select("doc_id", F.col("name").alias("term"), "weight")
 
 
 def default_stop_words() -> list[str]:
