@@ -113,7 +113,11 @@ def divergence_rollup(div: DataFrame, firms: DataFrame) -> DataFrame:
 
 def divergence_events_car(div: DataFrame, ticker_cik: DataFrame, prices: DataFrame,
                           threshold: float = 2.0, horizons=(21, 63, 252)) -> DataFrame:
-    """Forward raw and market-adjusted returns after strong divergence weeks."""
+    """Forward raw and market-adjusted returns after strong divergence weeks.
+
+    The events, the prices and the market returns are each read for every horizon, so they are
+    worked out once and stored."""
+    prices = cut_lineage(prices)
     events = (div.where(F.abs("divergence") > threshold)
               .join(ticker_cik, "cik")
               .withColumn("_from", F.date_add("week_start", 7)))
@@ -125,6 +129,7 @@ def divergence_events_car(div: DataFrame, ticker_cik: DataFrame, prices: DataFra
         fwd = idx.select("ticker", (F.col("i") - k).alias("i0"), F.col("trade_date").alias(f"d{k}"),
                          F.col("close").alias(f"c{k}"))
         out = out.join(fwd, ["ticker", "i0"], "left").withColumn(f"ret_{k}", F.col(f"c{k}") / F.col("c0") - 1)
+    out = cut_lineage(out)
     # Market return between each needed pair of dates: mean over tickers with closes on both.
     pairs = None
     for k in horizons:
@@ -135,6 +140,7 @@ def divergence_events_car(div: DataFrame, ticker_cik: DataFrame, prices: DataFra
     pb = prices.select("ticker", F.col("trade_date").alias("b"), F.col("close").alias("cb"))
     market = (pairs.join(pa, "a").join(pb, ["ticker", "b"])
               .groupBy("a", "b").agg(F.avg(F.col("cb") / F.col("ca") - 1).alias("mkt")))
+    market = cut_lineage(market)
     for k in horizons:
         m = market.select(F.col("a").alias("d0"), F.col("b").alias(f"d{k}"), F.col("mkt").alias(f"m{k}"))
         out = out.join(m, ["d0", f"d{k}"], "left").withColumn(f"car_{k}", F.col(f"ret_{k}") - F.col(f"m{k}"))
