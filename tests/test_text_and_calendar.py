@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tonefield.functions.scalar import score_label, week_start
-from tonefield.functions.text import clean, clean_batch, clean_python, tokens
+from tonefield.functions.text import CLEAN_BYTES, clean, clean_batch, clean_batches, clean_python, tokens
 from tonefield.operators.headlines import business_days, nth_business_day
 
 # Made-up damaged headlines for the test: tabs, NBSP, ligature, full-width digits, diaeresis.
@@ -48,6 +48,14 @@ def test_long_texts_are_cleaned_one_at_a_time():
     assert peak < 1.5 * cleaned.nbytes
 
 
+def test_cleaned_texts_leave_in_small_parts():
+    batches = [pa.array(["Größe “quoted” \n" * 2000] * 200 + [None, ""]), pa.array(["É"] * 3), pa.array([None], pa.string())]
+    parts = list(clean_batches(iter(batches)))
+    assert [t for part in parts for t in part.to_pylist()] == [clean_python(t) for b in batches for t in b.to_pylist()]
+    assert batches[0].nbytes > 5 * CLEAN_BYTES
+    assert max(part.nbytes for part in parts) < 1.5 * CLEAN_BYTES
+
+
 def test_tokens_break_at_combining_marks(spark):
     df = spark.createDataFrame([(clean_python("été a bc_d x2 1"),)], "t string")
     toks = df.select(tokens(F.col("t")).alias("k")).first().k
