@@ -38,6 +38,21 @@ def test_clean_matches_python_rules(spark):
     assert clean_python("   ") == ""
 
 
+def test_every_character_is_cleaned_by_the_python_rules(spark):
+    known = [c for c in map(chr, range(1, 0x110000)) if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
+    texts = [" A".join(known[i:i + 200]) for i in range(0, len(known), 200)] + [c + "Z" + c for c in known[:3000]]
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
+    got = df.select("t", clean(F.col("t")).alias("c")).collect()
+    assert [r.c for r in got] == [clean_python(r.t) for r in got]
+
+
+def test_clean_needs_no_python_workers(spark, tmp_path):
+    spark.range(3).select(F.col("id").cast("string").alias("t")).write.parquet(f"{tmp_path}/t")
+    plan = spark.read.parquet(f"{tmp_path}/t").select(clean(F.col("t")))._jdf.queryExecution().toString()
+    assert "java_method" in plan or "reflect" in plan
+    assert "Python" not in plan
+
+
 def test_long_texts_are_cleaned_one_at_a_time():
     texts = pa.array(["Größe “quoted” \n" * 2000] * 100 + [None])
     tracemalloc.start()
