@@ -9,7 +9,7 @@ import pytest
 from tonefield.plans import filing_jobs
 from tonefield.sources import schemas
 
-JOBS = ["factor_alpha", "trades_between_filings"]
+JOBS = ["factor_alpha", "trades_between_filings", "lagged_news_regression"]
 # Made-up sentences; each filing leaves out another one, so texts differ between years.
 SENTENCES = ["Revenue grew in the résumé year.", "Costs may fall.", "Claims were settled quickly.",
              "Margins improved again.", "We expect new orders.", "Plants closed in Zürich."]
